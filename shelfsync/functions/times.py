@@ -26,7 +26,7 @@ def offset_timestamp(c: str | Column) -> Column:
 def iso_date(c: str | Column) -> Column:
     """Date of strict 'yyyy-MM-dd' text; any other text is null."""
     col = _col(c)
-    return F.when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
