@@ -26,7 +26,7 @@ def order_intake(shipments: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_confirmations(shipments: DataFrame, confirms: DataFrame) -> DataFrame:
+def ranked_confirmations(shipments: DataFrame, confirms: DataFrame) -> DataFrame:
     """Every confirmation with the reason it does not apply (null if it applies)."""
     orders = shipments.select("order_id", F.col("status").alias("order_status"))
     c = confirms.join(orders, "order_id", "left")
@@ -44,13 +44,13 @@ def _ranked_confirmations(shipments: DataFrame, confirms: DataFrame) -> DataFram
 
 
 def applied_confirmations(shipments: DataFrame, confirms: DataFrame) -> DataFrame:
-    r = _ranked_confirmations(shipments, confirms)
+    r = ranked_confirmations(shipments, confirms)
     return r.where(F.col("reason").isNull()).select(
         "order_id", "confirm_id", "tracking", "carrier", "confirmed_at")
 
 
 def rejected_confirmations(shipments: DataFrame, confirms: DataFrame) -> DataFrame:
-    r = _ranked_confirmations(shipments, confirms)
+    r = ranked_confirmations(shipments, confirms)
     return r.where(F.col("reason").isNotNull()).select(
         "confirm_id", "order_id", "tracking", "carrier", "confirmed_at", "reason")
 
