@@ -27,7 +27,7 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if not _is_dir(spark, path):
+    if not any(ch in path for ch in "*?[{") and not _is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
     return reader.parquet(path)
