@@ -21,6 +21,7 @@ of each warehouse key. Every candidate list is then reduced with one
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,9 +123,18 @@ SKU_ERROR_COLUMNS = ("wh_sku_norm", "shopify_sku_norm", "wh_sku", "shopify_sku",
 
 
 def sku_errors(facts: DataFrame) -> DataFrame:
-    """Suspected typo report from the per-SKU fact table (one row per matched w)."""
-    wh_only = facts.where(F.col("class") == "wh_only")
-    store_only = facts.where(F.col("class") == "store_only")
+    """Suspected typo report from the per-SKU fact table (one row per matched w).
+
+    The two classes are persisted once (memory, spilling to disk) because
+    every rule reads them; otherwise each rule would recompute the facts.
+    """
+    cols = ["sku_norm", "class", "wh_sku", "wh_desc", "wh_location", "wh_stock", "shopify_sku",
+            "title", "online", "all_total"] + [f"loc_{c}" for _, c in REPORT_LOCATIONS
+                                               if c != "online"]
+    sub = facts.where(F.col("class").isin("wh_only", "store_only")).select(*cols) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    wh_only = sub.where(F.col("class") == "wh_only")
+    store_only = sub.where(F.col("class") == "store_only")
     pairs = match_candidates(wh_only.select(F.col("sku_norm").alias("w")),
                              store_only.select(F.col("sku_norm").alias("s")))
     wd = wh_only.select(F.col("sku_norm").alias("w"), "wh_sku",

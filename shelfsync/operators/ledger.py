@@ -4,7 +4,8 @@ Movements are validated against the catalogue (known SKU), the location
 dimension (active location) and their own fields; valid movements become
 signed deltas per (sku, location). Transfers that must not overdraw their
 origin are decided in time order per SKU, the one step that is inherently
-sequential; it runs as a grouped pandas function over compact rows.
+sequential; it streams sorted rows of each partition through one pandas
+function.
 """
 
 from __future__ import annotations
@@ -170,38 +171,49 @@ TRANSFER_SCHEMA = T.StructType([
 ])
 
 
-def _decide_transfers(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one SKU's valid movements in (ts, move_id) order with running balances."""
-    pdf = pdf.sort_values(["ts", "move_id"], kind="mergesort")
-    bal: dict = {}
-    out = []
-    for mid, typ, loc, dest, q in zip(pdf["move_id"], pdf["type"], pdf["location"],
-                                      pdf["to_location"], pdf["qty"]):
-        if typ == "traslado":
-            before = bal.get(loc, 0)
-            ok = q <= before
-            if ok:
-                bal[loc] = before - q
-                bal[dest] = bal.get(dest, 0) + q
-            out.append((mid, ok, before, bal.get(loc, 0), bal.get(dest, 0)))
-        elif typ == "salida":
-            bal[loc] = bal.get(loc, 0) - q
-        else:
-            bal[loc] = bal.get(loc, 0) + q
-    return pd.DataFrame(out, columns=["move_id", "accepted", "origin_before", "origin_after",
-                                      "dest_after"])
+def _decide_transfers(batches):
+    """Replay valid movements sorted by (sku, ts, move_id) with running balances.
+
+    Rows arrive as Arrow batches of one partition in sorted order; only the
+    balances of the current SKU are held, so memory does not grow with the
+    number of movements of a SKU.
+    """
+    current, bal = None, {}
+    for pdf in batches:
+        out = []
+        for sku, mid, typ, loc, dest, q in zip(pdf["sku"], pdf["move_id"], pdf["type"],
+                                               pdf["location"], pdf["to_location"], pdf["qty"]):
+            if sku != current:
+                current, bal = sku, {}
+            if typ == "traslado":
+                before = bal.get(loc, 0)
+                ok = bool(q <= before)
+                if ok:
+                    bal[loc] = before - q
+                    bal[dest] = bal.get(dest, 0) + q
+                out.append((mid, ok, before, bal.get(loc, 0), bal.get(dest, 0)))
+            elif typ == "salida":
+                bal[loc] = bal.get(loc, 0) - q
+            else:
+                bal[loc] = bal.get(loc, 0) + q
+        yield pd.DataFrame(out, columns=["move_id", "accepted", "origin_before", "origin_after",
+                                         "dest_after"])
 
 
 def apply_transfers(valid: DataFrame) -> DataFrame:
     """Accept each transfer only if its origin holds enough units at that moment.
 
-    Only SKUs that have at least one transfer are replayed, and only the five
-    columns the replay needs are shipped to Python.
+    Decisions depend on every earlier decision of the same SKU, so each SKU is
+    replayed in order: rows are hash-partitioned by SKU, sorted by
+    (sku, ts, move_id) inside each partition and streamed through one Python
+    function per partition. Only SKUs that have a transfer and only the
+    columns the replay needs are shipped.
     """
     with_transfer = valid.where(F.col("type") == "traslado").select("sku").distinct()
     rows = valid.join(with_transfer, "sku", "left_semi").select(
         "sku", "move_id", "ts", "type", "location", "to_location", "qty")
-    return rows.groupBy("sku").applyInPandas(_decide_transfers, TRANSFER_SCHEMA)
+    ordered = rows.repartition("sku").sortWithinPartitions("sku", "ts", "move_id")
+    return ordered.mapInPandas(_decide_transfers, TRANSFER_SCHEMA)
 
 
 def accepted_transfers(decisions: DataFrame, valid: DataFrame) -> DataFrame:
