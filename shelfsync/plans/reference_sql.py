@@ -503,6 +503,102 @@ SELECT k.sku, k.location, CAST(sum(received) AS BIGINT) AS received_units,
 FROM k LEFT JOIN d ON d.sku = k.sku GROUP BY k.sku, k.location"""
 
 
+INGEST_PRODUCT_VARIANTS_SQL = """SELECT product_id, title AS product_title, status,
+  CAST(u.i AS INTEGER) AS variant_pos, u.x.sku AS sku, u.x.inventory_item_id AS inventory_item_id,
+  u.x.title AS variant_title, u.x.barcode AS barcode
+FROM product_feed, LATERAL (SELECT unnest(variants) AS x, generate_subscripts(variants, 1) AS i) u"""
+
+INGEST_PURCHASE_ORDER_LINES_SQL = """WITH p AS (SELECT *,
+  CASE WHEN regexp_full_match(eta, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(eta AS DATE) END
+    AS eta_date FROM purchase_orders)
+SELECT po_id, brand, supplier, location, status, eta_date, CAST(u.i AS INTEGER) AS line_pos,
+  u.x.sku AS sku, u.x.descr AS descr, u.x.qty AS qty, u.x.received AS received
+FROM p, LATERAL (SELECT unnest(lines) AS x, generate_subscripts(lines, 1) AS i) u
+UNION ALL
+SELECT po_id, brand, supplier, location, status, eta_date, NULL, NULL, NULL, NULL, NULL
+FROM p WHERE lines IS NULL OR len(lines) = 0"""
+
+PO_AUTO_ARRIVAL_SQL = """WITH p AS (SELECT *,
+  CASE WHEN regexp_full_match(eta, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(eta AS DATE) END
+    AS eta_date FROM purchase_orders),
+ d AS (SELECT *, status = 'In Transit' AND eta_date IS NOT NULL
+   AND eta_date <= DATE '2026-01-15' AS due FROM p)
+SELECT po_id, CASE WHEN due THEN 'Arrived' ELSE status END AS status,
+  CASE WHEN due AND arrived_at IS NULL THEN TIMESTAMPTZ '2026-01-15 12:00:00+00'
+       ELSE arrived_at END AS arrived_at, eta_date, due AS changed FROM d"""
+
+MOVEMENT_TEMPLATE_CHECKS_SQL = f"""WITH m AS (SELECT DISTINCT ON (move_id) * FROM movements
+   ORDER BY move_id),
+ known AS (SELECT DISTINCT u.x.sku AS sku FROM product_feed,
+   LATERAL (SELECT unnest(variants) AS x) u WHERE u.x.sku IS NOT NULL),
+ act AS (SELECT DISTINCT name FROM locations WHERE active),
+ {INV},
+ stock AS (SELECT sku, location, sum(on_hand) AS stock FROM inv
+   WHERE sku IS NOT NULL AND location IS NOT NULL GROUP BY sku, location),
+ q AS (SELECT m.move_id, lower(m.move_type) AS typ, m.move_type, m.location,
+   CASE WHEN regexp_full_match({_strip('m.qty')}, '[+-]?[0-9]+')
+     THEN TRY_CAST({_strip('m.qty')} AS BIGINT) END AS qn,
+   coalesce(st.stock, 0) AS stock,
+   list_filter([
+     CASE WHEN m.sku NOT IN (SELECT sku FROM known) OR m.sku IS NULL
+       THEN 'SKU no existe en Shopify' END,
+     CASE WHEN lower(m.move_type) NOT IN ('entrada', 'salida', 'traslado', 'recepcion')
+       THEN 'Tipo inválido: ' || m.move_type END,
+     CASE WHEN m.location NOT IN (SELECT name FROM act)
+       THEN 'Location inválida: ' || m.location END,
+     CASE WHEN NOT coalesce(regexp_full_match({_strip('m.qty')}, '[+-]?[0-9]+'), false)
+       THEN 'Cantidad no numérica' END,
+     CASE WHEN regexp_full_match({_strip('m.qty')}, '[+-]?[0-9]+')
+       AND TRY_CAST({_strip('m.qty')} AS BIGINT) <= 0 THEN 'Cantidad debe ser > 0' END
+   ], lambda x: x IS NOT NULL) AS issues
+  FROM m LEFT JOIN stock st ON st.sku = m.sku AND st.location = m.location)
+SELECT move_id,
+  CASE WHEN len(issues) > 0 THEN '❌ ' || array_to_string(issues, ' · ')
+       WHEN typ = 'salida' AND stock < qn THEN '⚠️ Stock insuficiente'
+       ELSE '✅ Válido' END AS status,
+  array_to_string(issues, ' | ') AS errors, len(issues) = 0 AS valid FROM q"""
+
+UNFILLED_DEMAND_WITH_PO_COVER_SQL = f"""WITH f AS ({FULFILLABILITY_SQL}),
+ s AS (SELECT upper({_strip('sku')}) AS sku_key, count(*) AS short_lines,
+   CAST(sum(gap) AS BIGINT) AS gap FROM f WHERE NOT can_fulfill GROUP BY 1),
+ pl AS (SELECT po_id, upper(trim(u.x.sku, {_WS})) AS k, u.x.qty AS qty
+   FROM purchase_orders, LATERAL (SELECT unnest(lines) AS x) u WHERE status = 'In Transit'),
+ c AS (SELECT k, CAST(coalesce(sum(qty), 0) AS BIGINT) AS po_qty, count(DISTINCT po_id) AS pos
+   FROM pl GROUP BY k)
+SELECT s.sku_key, s.short_lines, s.gap, coalesce(c.po_qty, 0) AS po_qty,
+  coalesce(c.pos, 0) AS pos, coalesce(c.po_qty, 0) >= s.gap AS covered
+FROM s LEFT JOIN c ON c.k = s.sku_key"""
+
+LEDGER_LOCATION_SHARE_SQL = f"""WITH l AS ({LEDGER_LEVELS_SQL}),
+ g AS (SELECT location, CAST(sum(on_hand) AS BIGINT) AS units FROM l GROUP BY location)
+SELECT location, units, 100.0 * units / greatest((SELECT sum(units) FROM g), 1) AS share
+FROM g"""
+
+LEDGER_KPIS_SQL = f"""WITH l AS ({LEDGER_LEVELS_SQL}),
+ t AS (SELECT sku, sum(on_hand) AS total FROM l GROUP BY sku),
+ r AS ({PO_RECEIPT_STATUS_SQL})
+SELECT count(*) AS skus, CAST(coalesce(sum(total), 0) AS BIGINT) AS units,
+  count_if(total > 0 AND total < 5) AS low_stock, count_if(total = 0) AS stockouts,
+  (SELECT count(*) FROM purchase_orders WHERE status = 'In Transit') AS pos_in_transit,
+  (SELECT count(*) FROM r WHERE receipt_status = 'Parcial') AS pos_partial FROM t"""
+
+EXPORT_FILE_CHECKS_SQL = f"""WITH f AS (
+  SELECT export_file AS file,
+    count_if(sku IS NULL OR {_strip('sku')} <> '') AS kept,
+    coalesce(sum({_qty('on_hand')}) FILTER (WHERE sku IS NULL OR {_strip('sku')} <> ''), 0) AS q
+  FROM stock_export GROUP BY export_file),
+ w AS (SELECT count_if(sku IS NOT NULL AND {_strip('sku')} <> '') AS kept FROM warehouse_master)
+SELECT 'stock_export' AS source, file, '❌ All SKU values are empty' AS warning FROM f
+  WHERE kept = 0
+UNION ALL SELECT 'stock_export', file, '⚠️ On_Hand is 0 for all rows — check file' FROM f
+  WHERE q = 0
+UNION ALL SELECT 'warehouse_master', 'warehouse_master', '❌ All SKU values are empty' FROM w
+  WHERE kept = 0"""
+
+INGEST_WAREHOUSE_MASTER_SQL = f"""SELECT source_row, sku, {_norm('sku')} AS sku_norm, upc, wh_bin,
+  {_qty('stock_qty')} AS stock_qty, brand, product_type, description, gender, color, size
+FROM warehouse_master WHERE sku IS NOT NULL AND {_strip('sku')} <> ''"""
+
 # Statement per job name.
 REFERENCE_SQL = {
     "store_totals_by_sku": STORE_TOTALS_BY_SKU_SQL,
@@ -542,4 +638,13 @@ REFERENCE_SQL = {
     "ledger_levels": LEDGER_LEVELS_SQL,
     "receiving_checklist": RECEIVING_CHECKLIST_SQL,
     "apply_receipts": APPLY_RECEIPTS_SQL,
+    "ingest_product_variants": INGEST_PRODUCT_VARIANTS_SQL,
+    "ingest_purchase_order_lines": INGEST_PURCHASE_ORDER_LINES_SQL,
+    "po_auto_arrival": PO_AUTO_ARRIVAL_SQL,
+    "movement_template_checks": MOVEMENT_TEMPLATE_CHECKS_SQL,
+    "unfilled_demand_with_po_cover": UNFILLED_DEMAND_WITH_PO_COVER_SQL,
+    "ledger_location_share": LEDGER_LOCATION_SHARE_SQL,
+    "ledger_kpis": LEDGER_KPIS_SQL,
+    "export_file_checks": EXPORT_FILE_CHECKS_SQL,
+    "ingest_warehouse_master": INGEST_WAREHOUSE_MASTER_SQL,
 }
