@@ -599,6 +599,39 @@ INGEST_WAREHOUSE_MASTER_SQL = f"""SELECT source_row, sku, {_norm('sku')} AS sku_
   {_qty('stock_qty')} AS stock_qty, brand, product_type, description, gender, color, size
 FROM warehouse_master WHERE sku IS NOT NULL AND {_strip('sku')} <> ''"""
 
+INVOICE_TEXT_ITEMS_SQL = rf"""WITH l AS (SELECT doc_id, page, line_no, text,
+   regexp_matches(text, '(?i)(Article|SKU|Item|Ref)\s+(Colour|Color|Description|Desc)') AS hdr,
+   regexp_matches(text, '(?i)^(Net Total|Discount|Shipping|GST|PST|Total\b|Whs Policy|Thank you)')
+     AS ftr
+  FROM invoice_lines),
+ e AS (SELECT *, last_value(CASE WHEN hdr THEN true WHEN ftr THEN false END IGNORE NULLS)
+   OVER (PARTITION BY doc_id, page ORDER BY line_no
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS inside FROM l),
+ c AS (SELECT *, regexp_extract(text, '(?i)^([A-Z0-9][A-Z0-9.\-_]{{5,30}})\s+', 1) AS code,
+   regexp_replace(text, '(?i)^[A-Z0-9][A-Z0-9.\-_]{{5,30}}\s+', '') AS rest
+  FROM e WHERE coalesce(inside, false) AND NOT hdr AND NOT ftr)
+SELECT doc_id, page, line_no, code AS sku,
+  {_strip("CASE WHEN regexp_matches(rest, '(?i)\\b\\d+\\s+(Pcs|EA|Units?|Each)\\b') THEN regexp_extract(rest, '(?i)^(.*?)\\b\\d+\\s+(Pcs|EA|Units?|Each)\\b', 1) ELSE rest END")}
+    AS description,
+  CASE WHEN regexp_matches(rest, '(?i)\b\d+\s+(Pcs|EA|Units?|Each)\b')
+    THEN CAST(regexp_extract(rest, '(?i)\b(\d+)\s+(?:Pcs|EA|Units?|Each)\b', 1) AS BIGINT)
+    ELSE 1 END AS qty
+FROM c WHERE code <> '' AND contains(code, '.')"""
+
+PO_ETA_VIEW_SQL = """WITH a AS (PO_AUTO_ARRIVAL),
+ p AS (SELECT p.po_id, p.brand, p.eta, p.location, a.status, a.eta_date,
+   CAST(coalesce(len(p.lines), 0) AS INTEGER) AS lines,
+   CAST(a.eta_date - DATE '2026-01-15' AS INTEGER) AS days
+   FROM purchase_orders p JOIN a ON a.po_id = p.po_id)
+SELECT po_id, brand, eta, location, status,
+  CASE status WHEN 'In Transit' THEN '🚚' WHEN 'Arrived' THEN '📦' WHEN 'Completed' THEN '✅'
+    WHEN 'Cancelled' THEN '❌' ELSE '📋' END AS icon,
+  days,
+  CASE WHEN days > 0 THEN CAST(days AS VARCHAR) || 'd away' WHEN days = 0 THEN 'Arriving today'
+    WHEN days < 0 THEN CAST(-days AS VARCHAR) || 'd overdue' ELSE '' END AS eta_label,
+  lines, CAST(dense_rank() OVER (ORDER BY eta_date ASC NULLS LAST) AS INTEGER) AS eta_rank
+FROM p""".replace("PO_AUTO_ARRIVAL", PO_AUTO_ARRIVAL_SQL)
+
 # Statement per job name.
 REFERENCE_SQL = {
     "store_totals_by_sku": STORE_TOTALS_BY_SKU_SQL,
@@ -647,4 +680,6 @@ REFERENCE_SQL = {
     "ledger_kpis": LEDGER_KPIS_SQL,
     "export_file_checks": EXPORT_FILE_CHECKS_SQL,
     "ingest_warehouse_master": INGEST_WAREHOUSE_MASTER_SQL,
+    "invoice_text_items": INVOICE_TEXT_ITEMS_SQL,
+    "po_eta_view": PO_ETA_VIEW_SQL,
 }
