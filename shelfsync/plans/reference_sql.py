@@ -632,6 +632,26 @@ SELECT po_id, brand, eta, location, status,
   lines, CAST(dense_rank() OVER (ORDER BY eta_date ASC NULLS LAST) AS INTEGER) AS eta_rank
 FROM p""".replace("PO_AUTO_ARRIVAL", PO_AUTO_ARRIVAL_SQL)
 
+LEDGER_TABLE_WITH_TIER_SQL = f"""WITH l AS ({LEDGER_LEVELS_SQL})
+SELECT sku, any_value(description) AS description,
+  map_from_entries(list({{'k': location, 'v': on_hand}})) AS by_location,
+  CAST(sum(on_hand) AS BIGINT) AS total,
+  CASE WHEN sum(on_hand) = 0 THEN '🚫 Stockout' WHEN sum(on_hand) < 5 THEN '🔴 Low'
+       WHEN sum(on_hand) < 10 THEN '🟡 Watch' ELSE '🟢 OK' END AS tier
+FROM l GROUP BY sku"""
+
+LEDGER_SEARCH_SQL = f"""WITH t AS ({LEDGER_TABLE_WITH_TIER_SQL})
+SELECT * FROM t WHERE contains(sku, 'SOCK') OR coalesce(contains(lower(description), 'sock'), false)"""
+
+STOCK_ALERTS_SQL = f"""WITH t AS ({LEDGER_TABLE_WITH_TIER_SQL}), r AS ({PO_RECEIPT_STATUS_SQL})
+SELECT CASE WHEN total = 0 THEN 'stockout' ELSE 'low_stock' END AS kind, sku AS ref,
+  coalesce(description, '—') AS detail, total, CAST(NULL AS VARCHAR) AS eta
+FROM t WHERE total < 5
+UNION ALL SELECT 'po_in_transit', po_id, coalesce(supplier, '—'), NULL, eta FROM purchase_orders
+  WHERE status = 'In Transit'
+UNION ALL SELECT 'po_partial', p.po_id, coalesce(p.supplier, '—'), NULL, p.eta
+  FROM r JOIN purchase_orders p ON p.po_id = r.po_id WHERE r.receipt_status = 'Parcial'"""
+
 # Statement per job name.
 REFERENCE_SQL = {
     "store_totals_by_sku": STORE_TOTALS_BY_SKU_SQL,
@@ -682,4 +702,7 @@ REFERENCE_SQL = {
     "ingest_warehouse_master": INGEST_WAREHOUSE_MASTER_SQL,
     "invoice_text_items": INVOICE_TEXT_ITEMS_SQL,
     "po_eta_view": PO_ETA_VIEW_SQL,
+    "ledger_table_with_tier": LEDGER_TABLE_WITH_TIER_SQL,
+    "ledger_search": LEDGER_SEARCH_SQL,
+    "stock_alerts": STOCK_ALERTS_SQL,
 }
