@@ -14,8 +14,9 @@ prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
    each member with the first member of its group. What links becomes one
    component, so a thousand copies cost a thousand comparisons, not a million.
 4. Where members of a group or holders of a shingle still lie in different
-   components, the groups are expanded and those members compared in full.
-   Every pair that could link is thus compared or already connected.
+   components, the groups are expanded, and pairs that share too few shingles
+   of their prefixes to reach the threshold are dropped. The rest is compared
+   in full. Every pair that could link is thus compared or already connected.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.llm import words
@@ -96,6 +97,16 @@ def _prefix_lengths(n: np.ndarray, percent: int) -> np.ndarray:
     return np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
 
 
+def _may_link(na: str, nb: str, shared: str, percent: int) -> Column:
+    """Whether sets of these sizes that share so many shingles of their prefixes can reach the threshold.
+
+    Of the prefix that ends first, all common shingles lie in the other prefix
+    too, and only ``size - overlap`` of its shingles can be missing there.
+    """
+    return F.expr(f"100 * least({na}, {nb}) >= {percent} * greatest({na}, {nb}) and {shared} >= "
+                  f"ceil({percent} * ({na} + {nb}) / {100 + percent}.0) + 1 - ceil({percent} * greatest({na}, {nb}) / 100.0)")
+
+
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents that reach each other over links of at least ``percent`` per cent similarity.
 
@@ -152,7 +163,6 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = rows.filter("n > 0").groupBy("whole").agg(F.min("grp").alias("grp"), F.min("n").alias("n"))
     heads = classes.groupBy("grp").agg(F.min("whole").alias("head"), F.count("*").alias("classes"))
     classes = classes.join(heads, "grp").checkpoint()
-    heads = classes.filter("whole = head").select("grp", "head")
 
     # Shingles held by two groups or more. Those known to be common are spread over several tasks each.
     is_common = F.col("shingle") >= F.lit(int(_COMMON))
@@ -165,20 +175,25 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
             .select("shingle", "grp", F.coalesce("l", "low").alias("low"), F.coalesce("h", "high").alias("high"))
             .filter("low < high"))
 
-    first = heads.select(F.col("grp").alias("low"), F.col("head").alias("b"))
-    near = (held.filter("grp <> low").select("grp", "low").distinct()
-            .join(heads, "grp").join(first, "low").select(F.col("head").alias("a"), "b")
+    head = classes.filter("whole = head").select("grp", "whole", "n")
+    near = (held.filter("grp <> low").groupBy("grp", "low").agg(F.count("*").alias("shared"))
+            .join(head.toDF("grp", "a", "na"), "grp").join(head.toDF("low", "b", "nb"), "low")
+            .filter(_may_link("na", "nb", "shared", percent)).select("a", "b")
             .union(classes.filter("whole <> head").select("whole", "head"))).checkpoint()
 
-    # The sets of all classes that any later step may compare.
-    wanted = (held.select("grp").union(classes.filter("classes > 1").select("grp")).distinct()
-              .join(classes, "grp").select("whole").distinct().checkpoint())
-    if wanted.count() <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    full = (docs.select("text").mapInArrow(sets, "whole long, shingles array<long>")
-            .join(wanted, "whole", "left_semi").dropDuplicates(["whole"]).checkpoint())
-
-    links = _linked(near, classes, full, percent).checkpoint()
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those pairs ``a``, ``b`` of classes whose sets are similar enough."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct().checkpoint()
+        if wanted.count() <= BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        full = (docs.select("text").mapInArrow(sets, "whole long, shingles array<long>")
+                .join(wanted, "whole", "left_semi").dropDuplicates(["whole"]).checkpoint())
+        both = F.size(F.array_intersect("sa", "sb"))
+        return (pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b")
+                .select("a", "b", both.alias("both"), F.size("sa").alias("na"), F.size("sb").alias("nb"))
+                .filter(f"100 * both >= {percent} * (na + nb - both)").select("a", "b"))
+
+    links = linked(near).checkpoint()
     roots = connected_components(links)
 
     # What shares a shingle or a group, but no component yet.
@@ -193,11 +208,13 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     meets = meets.join(largest, "shingle").checkpoint()
     one, two = meets.filter("root <> main").alias("one"), meets.alias("two")
     rest = (one.join(two, F.expr(
-        "one.shingle = two.shingle and one.root <> two.root and (two.root = two.main or one.whole < two.whole)"
-        f" and 100 * least(one.n, two.n) >= {percent} * greatest(one.n, two.n)"))
-        .select(F.least("one.whole", "two.whole").alias("a"), F.greatest("one.whole", "two.whole").alias("b"))
-        .distinct())
-    links = links.union(_linked(rest, classes, full, percent))
+        "one.shingle = two.shingle and one.root <> two.root and (two.root = two.main or one.whole < two.whole)"))
+        .groupBy(F.least("one.whole", "two.whole").alias("a"), F.greatest("one.whole", "two.whole").alias("b"))
+        .agg(F.count("*").alias("shared"), F.max(F.least("one.n", "two.n")).alias("na"),
+             F.max(F.greatest("one.n", "two.n")).alias("nb"),
+             F.min("one.shingle").alias("least"))
+        .filter((F.col("least") < 0) | _may_link("na", "nb", "shared", percent)).select("a", "b").checkpoint())
+    links = links.union(linked(rest))
     roots = connected_components(links)
 
     known = rows.filter("n > 0").groupBy("whole").agg(F.min("doc_id").alias("doc_id"))
@@ -208,13 +225,3 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     blank = rows.filter("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return (rows.filter("n > 0").join(named, "whole")
             .select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(blank))
-
-
-def _linked(pairs: DataFrame, classes: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` of classes whose sets are similar enough."""
-    size = classes.select("whole", "n")
-    pairs = (pairs.join(size.toDF("a", "na"), "a").join(size.toDF("b", "nb"), "b")
-             .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)"))
-    return (pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b")
-            .withColumn("both", F.size(F.array_intersect("sa", "sb")))
-            .filter(f"100 * both >= {percent} * (na + nb - both)").select("a", "b"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -53,12 +52,26 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash per word, the same in every process."""
-    coded = words.dictionary_encode()
-    if not len(coded):
+    """A 64-bit hash per word, the same in every process, from eight bytes at a time."""
+    if not len(words):
         return np.zeros(0, np.uint64)
-    distinct = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    return distinct[coded.indices.to_numpy(zero_copy_only=False)]
+    ends = words.offsets.to_numpy() if hasattr(words, "offsets") else np.frombuffer(
+        words.buffers()[1], np.int32, len(words) + 1, words.offset * 4)
+    data = np.frombuffer(words.buffers()[2], np.uint8, ends[-1] - ends[0], ends[0])
+    data = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
+    at = (ends[:-1] - ends[0]).astype(np.int64)
+    left = np.diff(ends).astype(np.int64)
+    out = left.astype(np.uint64)
+    todo = slice(None)
+    while len(at):
+        bits = (np.minimum(left, 8) * 8).astype(np.uint64)
+        part = eights[at] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - bits))
+        out[todo] = mix(out[todo] * _FACTORS[2] + part)
+        more = np.flatnonzero(left > 8)
+        todo = more if isinstance(todo, slice) else todo[more]
+        at, left = at[more] + 8, left[more] - 8
+    return out
 
 
 def window_hashes(words: np.ndarray) -> np.ndarray:
