@@ -225,3 +225,20 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     blank = rows.filter("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return (rows.filter("n > 0").join(named, "whole")
             .select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(blank))
+
+
+def keep_one_of_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have the smallest ``doc_id`` of their group.
+
+    Of repeated rows one stays. Rows without ``doc_id`` are dropped if a similar document has one, and else kept.
+    """
+    groups = similar_documents(docs, percent).checkpoint()
+    first = groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies")).checkpoint()
+    repeated = not first.filter("copies > 1").isEmpty()
+    keys = first.select(F.col("doc_id").alias("_first"))
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    named = docs.join(keys, docs["doc_id"] == keys["_first"], "left_semi")
+    if repeated:
+        named = named.dropDuplicates(["doc_id"])
+    return named if groups.filter("doc_id is null and component_id is null").isEmpty() else named.union(docs.filter("doc_id is null"))
