@@ -10,8 +10,8 @@ prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
    not make candidates of them.
 2. Documents with the same size and prefix form a group, and only groups meet
    over the shingles of their prefixes.
-3. Each group is compared with the first group of each of its shingles, and
-   each member with the first member of its group. What links becomes one
+3. Each group is compared with one other, the likely original of what it shares,
+   and each member with the first member of its group. What links becomes one
    component, so a thousand copies cost a thousand comparisons, not a million.
 4. Where members of a group or holders of a shingle still lie in different
    components, the groups are expanded, and pairs that share too few shingles
@@ -33,7 +33,7 @@ from shelfsync.llm.graph import connected_components
 from shelfsync.session import shared_dir
 
 #: Entries of the list of common shingles that every task receives (16 bytes each).
-COMMON_SHINGLES = 1 << 17
+COMMON_SHINGLES = 1 << 18
 #: Sets up to this many are sent to all executors as keys of 8 bytes; more are joined by a shuffle.
 BROADCAST_KEYS = 1 << 21
 _COMMON = np.uint64(1 << 62)
@@ -169,16 +169,17 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     spread = Window.partitionBy("shingle", F.when(is_common, F.pmod("grp", F.lit(_SALTS))).otherwise(0))
     held = (docs.select("text").mapInArrow(prefixes, "shingle long, grp long")
             .select("shingle", "grp", F.min("grp").over(spread).alias("low"), F.max("grp").over(spread).alias("high"))
-            .filter((F.col("low") < F.col("high")) | is_common).distinct().checkpoint())
-    ends = held.filter(is_common).groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h"))
-    held = (held.join(F.broadcast(ends), "shingle", "left")  # at most COMMON_SHINGLES rows
-            .select("shingle", "grp", F.coalesce("l", "low").alias("low"), F.coalesce("h", "high").alias("high"))
-            .filter("low < high"))
-
+            .filter((F.col("low") < F.col("high")) | is_common).select("shingle", "grp").distinct().checkpoint())
     head = classes.filter("whole = head").select("grp", "whole", "n")
-    near = (held.filter("grp <> low").groupBy("grp", "low").agg(F.count("*").alias("shared"))
-            .join(head.toDF("grp", "a", "na"), "grp").join(head.toDF("low", "b", "nb"), "low")
-            .filter(_may_link("na", "nb", "shared", percent)).select("a", "b")
+    held = held.join(held.groupBy("grp").agg(F.count("*").alias("h")), "grp").checkpoint()
+
+    # The holder with most shingles in common with others is the likely original of the rest.
+    best = (held.groupBy("shingle").agg(F.max(F.struct("h", "grp")).alias("best"), F.count("*").alias("k"))
+            .filter("k > 1").select("shingle", F.col("best.grp").alias("other")))
+    near = (held.join(best, "shingle").filter("grp <> other").groupBy("grp", "other").agg(F.count("*").alias("k"))
+            .groupBy("grp").agg(F.max_by("other", F.struct("k", "other")).alias("other"))
+            .join(head.toDF("grp", "a", "na"), "grp").join(head.toDF("other", "b", "nb"), "other")
+            .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b")
             .union(classes.filter("whole <> head").select("whole", "head"))).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -199,16 +200,17 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     # What shares a shingle or a group, but no component yet.
     member = (classes.join(roots, classes["whole"] == roots["node"], "left")
               .select("grp", "whole", "n", "classes", F.coalesce("root", "whole").alias("root")))
-    meets = (held.select("shingle", "grp").join(member, "grp")
-             .unionByName(member.filter("classes > 1").withColumn("shingle", -F.abs("grp") - 1))
-             .select("shingle", "whole", "n", "root"))
+    meets = (held.join(member, "grp")
+             .unionByName(member.filter("classes > 1").withColumns({"shingle": -F.abs("grp") - 1, "h": F.col("n")}))
+             .select("shingle", "whole", "n", "h", "root"))
     largest = (meets.groupBy("shingle", "root").agg(F.count("*").alias("k"))
                .groupBy("shingle").agg(F.max_by("root", F.struct("k", "root")).alias("main"), F.count("*").alias("roots"))
                .filter("roots > 1").drop("roots"))
     meets = meets.join(largest, "shingle").checkpoint()
     one, two = meets.filter("root <> main").alias("one"), meets.alias("two")
     rest = (one.join(two, F.expr(
-        "one.shingle = two.shingle and one.root <> two.root and (two.root = two.main or one.whole < two.whole)"))
+        "one.shingle = two.shingle and one.root <> two.root and (two.root = two.main or one.whole < two.whole)")
+        & _may_link("one.n", "two.n", "least(one.h, two.h)", percent))
         .groupBy(F.least("one.whole", "two.whole").alias("a"), F.greatest("one.whole", "two.whole").alias("b"))
         .agg(F.count("*").alias("shared"), F.max(F.least("one.n", "two.n")).alias("na"),
              F.max(F.greatest("one.n", "two.n")).alias("nb"),
