@@ -10,7 +10,7 @@ prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
    not make candidates of them.
 2. Documents with the same size and prefix form a group, and only groups meet
    over the shingles of their prefixes.
-3. Each group is compared with one other, the likely original of what it shares,
+3. Each group is compared with a few that share its shingles, picked at random,
    and each member with the first member of its group. What links becomes one
    component, so a thousand copies cost a thousand comparisons, not a million.
 4. Where members of a group or holders of a shingle still lie in different
@@ -36,6 +36,8 @@ from shelfsync.session import shared_dir
 COMMON_SHINGLES = 1 << 18
 #: Sets up to this many are sent to all executors as keys of 8 bytes; more are joined by a shuffle.
 BROADCAST_KEYS = 1 << 21
+#: Comparisons per group before components are looked at. More of them leave fewer for later; the result is the same.
+FIRST_MEETINGS = 10
 _COMMON = np.uint64(1 << 62)
 _SALTS = 64
 _COUNTED_AT_ONCE = 1 << 22
@@ -97,14 +99,19 @@ def _prefix_lengths(n: np.ndarray, percent: int) -> np.ndarray:
     return np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
 
 
-def _may_link(na: str, nb: str, shared: str, percent: int) -> Column:
-    """Whether sets of these sizes that share so many shingles of their prefixes can reach the threshold.
+def _shared_at_least(na: Column, nb: Column, percent: int) -> Column:
+    """Shingles of their prefixes that two sets of these sizes share if they link.
 
     Of the prefix that ends first, all common shingles lie in the other prefix
     too, and only ``size - overlap`` of its shingles can be missing there.
     """
-    return F.expr(f"100 * least({na}, {nb}) >= {percent} * greatest({na}, {nb}) and {shared} >= "
-                  f"ceil({percent} * ({na} + {nb}) / {100 + percent}.0) + 1 - ceil({percent} * greatest({na}, {nb}) / 100.0)")
+    return F.ceil(percent * (na + nb) / (100 + percent)) + 1 - F.ceil(percent * F.greatest(na, nb) / 100)
+
+
+def _may_link(na: str, nb: str, shared: str, percent: int) -> Column:
+    """Whether sets of these sizes that share so many shingles of their prefixes can reach the threshold."""
+    return (F.expr(f"100 * least({na}, {nb}) >= {percent} * greatest({na}, {nb})")
+            & (F.expr(shared) >= _shared_at_least(F.col(na), F.col(nb), percent)))
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -171,16 +178,27 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
             .select("shingle", "grp", F.min("grp").over(spread).alias("low"), F.max("grp").over(spread).alias("high"))
             .filter((F.col("low") < F.col("high")) | is_common).select("shingle", "grp").distinct().checkpoint())
     head = classes.filter("whole = head").select("grp", "whole", "n")
-    held = held.join(held.groupBy("grp").agg(F.count("*").alias("h")), "grp").checkpoint()
-
-    # The holder with most shingles in common with others is the likely original of the rest.
-    best = (held.groupBy("shingle").agg(F.max(F.struct("h", "grp")).alias("best"), F.count("*").alias("k"))
-            .filter("k > 1").select("shingle", F.col("best.grp").alias("other")))
-    near = (held.join(best, "shingle").filter("grp <> other").groupBy("grp", "other").agg(F.count("*").alias("k"))
-            .groupBy("grp").agg(F.max_by("other", F.struct("k", "other")).alias("other"))
-            .join(head.toDF("grp", "a", "na"), "grp").join(head.toDF("other", "b", "nb"), "other")
-            .filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b")
-            .union(classes.filter("whole <> head").select("whole", "head"))).checkpoint()
+    held = (held.join(held.groupBy("grp").agg(F.count("*").alias("h")), "grp")
+            .join(head.select("grp", "n"), "grp").checkpoint())
+
+    prefix = (held.groupBy("grp").agg(F.collect_list("shingle").alias("held"))
+              .join(classes, "grp").select("whole", "held", "n", "grp").checkpoint())
+
+    def may_link(pairs: DataFrame) -> DataFrame:
+        """Pairs ``a``, ``b`` without those that share too few shingles of their prefixes."""
+        return (pairs.join(prefix.toDF("a", "ha", "na", "ga"), "a", "left").join(prefix.toDF("b", "hb", "nb", "gb"), "b", "left")
+                .filter(F.expr("ga is null or gb is null or ga = gb")
+                        | _may_link("na", "nb", "size(array_intersect(ha, hb))", percent)).select("a", "b").checkpoint())
+
+    # Each shingle picks one of its holders at random, and every holder meets the picks of a few of its shingles.
+    some = (held.filter(F.col("h") >= _shared_at_least(F.col("n"), F.col("n"), percent))
+            .withColumn("draw", F.xxhash64("shingle", "grp")))
+    picks = some.groupBy("shingle").agg(F.min(F.struct("draw", "grp")).alias("pick")).select("shingle", F.col("pick.grp").alias("other"))
+    few = some.withColumn("step", F.row_number().over(Window.partitionBy("grp").orderBy("draw"))).filter(F.col("step") <= FIRST_MEETINGS)
+    near = may_link(few.join(picks, "shingle").filter("grp <> other").select("grp", "other").distinct()
+                    .join(head.select("grp", F.col("whole").alias("a")), "grp")
+                    .join(head.select(F.col("grp").alias("other"), F.col("whole").alias("b")), "other").select("a", "b")
+                    .union(classes.filter("whole <> head").select("whole", "head")))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those pairs ``a``, ``b`` of classes whose sets are similar enough."""
@@ -197,25 +215,31 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = linked(near).checkpoint()
     roots = connected_components(links)
 
-    # What shares a shingle or a group, but no component yet.
+    # What shares a shingle or a group, but no component yet. Of two, the one in the smaller component asks.
     member = (classes.join(roots, classes["whole"] == roots["node"], "left")
               .select("grp", "whole", "n", "classes", F.coalesce("root", "whole").alias("root")))
-    meets = (held.join(member, "grp")
-             .unionByName(member.filter("classes > 1").withColumns({"shingle": -F.abs("grp") - 1, "h": F.col("n")}))
-             .select("shingle", "whole", "n", "h", "root"))
-    largest = (meets.groupBy("shingle", "root").agg(F.count("*").alias("k"))
-               .groupBy("shingle").agg(F.max_by("root", F.struct("k", "root")).alias("main"), F.count("*").alias("roots"))
-               .filter("roots > 1").drop("roots"))
-    meets = meets.join(largest, "shingle").checkpoint()
-    one, two = meets.filter("root <> main").alias("one"), meets.alias("two")
-    rest = (one.join(two, F.expr(
-        "one.shingle = two.shingle and one.root <> two.root and (two.root = two.main or one.whole < two.whole)")
-        & _may_link("one.n", "two.n", "least(one.h, two.h)", percent))
-        .groupBy(F.least("one.whole", "two.whole").alias("a"), F.greatest("one.whole", "two.whole").alias("b"))
-        .agg(F.count("*").alias("shared"), F.max(F.least("one.n", "two.n")).alias("na"),
-             F.max(F.greatest("one.n", "two.n")).alias("nb"),
-             F.min("one.shingle").alias("least"))
-        .filter((F.col("least") < 0) | _may_link("na", "nb", "shared", percent)).select("a", "b").checkpoint())
+    member = (member.join(member.groupBy("root").agg(F.count("*").alias("k")), "root")
+              .withColumn("part", F.struct("k", "root")).drop("k", "root"))
+    meets = (held.drop("n").join(member, "grp")
+             .unionByName(member.filter("classes > 1").withColumn("shingle", -F.abs("grp") - 1), allowMissingColumns=True)
+             .select("shingle", "whole", "n", "part"))
+    meets = (meets.join(meets.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("k"))
+                        .filter("least < most"), "shingle").drop("least").checkpoint())
+    # If two must share b of the h shingles they bring, the rarest shared one is among the first h - b + 1 of each. b depends on both sizes.
+    step = F.row_number().over(Window.partitionBy("whole").orderBy(F.expr("shingle < 0"), "k", "shingle"))
+    size = lambda n: F.floor(F.log(n) * 10)
+    edge = lambda more: F.least(F.greatest(F.exp((F.col("size") + more) / 10), F.col("n") * percent / 100), F.col("n") * 100 / percent)
+    least = F.least(*(_shared_at_least(F.col("n"), edge(more), percent) for more in (0, 1))) - 2
+    mine = F.sum(F.when(F.col("shingle") >= 0, 1).otherwise(0)).over(Window.partitionBy("whole"))
+    meets = meets.withColumn("step", F.when(F.col("shingle") >= 0, step - mine - 1))
+    one = (meets.filter("part < most")
+           .withColumn("size", F.explode(F.sequence(size(F.col("n") * percent / 100), size(F.col("n") * 100 / percent))))
+           .filter((F.col("shingle") < 0) | (F.col("step") <= -F.greatest(least, F.lit(1)))).alias("one"))
+    two = meets.withColumn("size", size(F.col("n"))).alias("two")
+    shared = F.greatest(_shared_at_least(F.col("one.n"), F.col("two.n"), percent), F.lit(1))
+    rest = may_link(one.join(two, F.expr("one.shingle = two.shingle and one.size = two.size and one.part < two.part")
+                             & (F.expr("one.shingle < 0") | (F.greatest("one.step", "two.step") <= -shared)))
+                    .select(F.col("one.whole").alias("a"), F.col("two.whole").alias("b")).distinct())
     links = links.union(linked(rest))
     roots = connected_components(links)
 
