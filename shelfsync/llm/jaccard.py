@@ -33,14 +33,14 @@ from shelfsync.llm.graph import connected_components
 from shelfsync.session import shared_dir
 
 #: Entries of the list of common shingles that every task receives (16 bytes each).
-COMMON_SHINGLES = 1 << 18
+COMMON_SHINGLES = 1 << 17
 #: Sets up to this many are sent to all executors as keys of 8 bytes; more are joined by a shuffle.
 BROADCAST_KEYS = 1 << 21
 #: Comparisons per group before components are looked at. More of them leave fewer for later; the result is the same.
 FIRST_MEETINGS = 10
 _COMMON = np.uint64(1 << 62)
 _SALTS = 64
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 21
 
 
 def _sorted_sets(texts: pa.Array, common: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

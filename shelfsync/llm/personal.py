@@ -114,7 +114,7 @@ def labelled_texts(n: int = 1500, seed: int = 11) -> Iterator[tuple[str, bool]]:
         check = next(str(d) for d in range(10) if luhn(re.sub(" ", "", card) + str(d)))
         yield pick("call ", "tel ", "phone: ", "fax ", "mobile ", "telefon ") + fill(
             pick("(099) 999-9999", "099 999 9999", "0999/9999999", "099-999-9999", "0999 99999999", "999.999.9999")), True
-        yield pick("card ", "visa ", "pay by card: ") + re.sub(" ", pick("/", ".", " - ", "_"), card + check), True
+        yield pick("card ", "visa ", "pay by card: ") + re.sub(" ", pick("/", ".", " - ", "_", " "), card + check), True
         yield pick("write to ", "mail ", "") + f"{name} {pick('(at)', '[at]', '{at}')} {host} {pick('(dot)', '[dot]')} com", True
         yield pick("host ", "ip ", "from ", "") + ":".join(f"{rng.integers(4096, 65536):x}" for _ in range(8)), True
         yield pick("order ", "no ", "serial ", "id ", "ref ", "", "the ") + fill(pick("99999999", "9999999999", "999-9999999", "9999 9999 9999 9998")), False
