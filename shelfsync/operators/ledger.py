@@ -134,6 +134,17 @@ def ledger_location_share(levels: DataFrame) -> DataFrame:
                       (F.lit(100.0) * F.col("units") / F.greatest(total, F.lit(1))).alias("share"))
 
 
+def ledger_at_location(table: DataFrame, location: str | None) -> DataFrame:
+    """The ledger with each SKU's units at one location, without SKUs that have none there.
+
+    Without a location every SKU stays, with its units everywhere.
+    """
+    units = F.col("total") if location is None else F.coalesce(
+        F.try_element_at("by_location", F.lit(location)), F.lit(0).cast("bigint"))
+    shown = table.select("sku", "description", units.alias("units"), "by_location", "total", "tier")
+    return shown if location is None else shown.where("units <> 0")
+
+
 def ledger_search(table: DataFrame, q: str) -> DataFrame:
     if q == "":
         return table

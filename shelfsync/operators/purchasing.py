@@ -72,6 +72,22 @@ def po_receipt_status(pos: DataFrame) -> DataFrame:
                     "units_ordered", "units_received")
 
 
+def supplier_scorecard(pos: DataFrame) -> DataFrame:
+    """Punctuality and fill rate of each supplier over its arrived and completed POs."""
+    late = F.datediff(F.to_date("arrived_at"), iso_date("eta"))
+    received = pos.select("po_id", F.coalesce("supplier", F.lit("—")).alias("supplier"), late.alias("late"))
+    each = received.join(po_receipt_status(pos), "po_id")
+    sums = each.groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("pos"), F.count("late").alias("dated"),
+        F.count_if(F.col("late") <= 0).alias("on_time"), F.avg("late").alias("avg_days_late"),
+        F.sum("units_ordered").alias("units_ordered"), F.sum("units_received").alias("units_received"),
+        F.count_if(F.col("receipt_status") == "Parcial").alias("partial"),
+        F.count_if(F.col("receipt_status") == "Discrepancia").alias("discrepancies"))
+    fill = F.when(F.col("units_ordered") != 0, 100.0 * F.col("units_received") / F.col("units_ordered"))
+    return sums.select("supplier", "pos", "dated", "on_time", "avg_days_late", "units_ordered",
+                       "units_received", fill.alias("fill_pct"), "partial", "discrepancies")
+
+
 def po_auto_arrival(pos: DataFrame, as_of_ts: Column, as_of_date: Column) -> DataFrame:
     """In-transit POs whose ETA date has come become Arrived; arrival stamped once."""
     eta = iso_date("eta")

@@ -83,6 +83,15 @@ def pending_shipments(shipments: DataFrame) -> DataFrame:
                     "qty", "created_at")
 
 
+def shipped_orders(shipments: DataFrame, confirms: DataFrame) -> DataFrame:
+    """Orders that have shipped, once the carrier confirmations are applied."""
+    after = confirm_shipments(shipments, confirms).where(F.col("status") == FULFILLED)
+    shown = after.select("order_id", dash_if_null("carrier").alias("carrier"), dash_if_null("tracking").alias("tracking"),
+                         F.coalesce(F.date_format("shipped_at", "yyyy-MM-dd HH:mm"), F.lit("—")).alias("shipped_at"))
+    return shown.join(shipments.select("order_id", "order_number", "cliente", "sku", "qty", "location"), "order_id").select(
+        "order_id", "order_number", "cliente", "sku", "qty", "carrier", "tracking", "shipped_at", "location")
+
+
 def fulfilment_requests(shipments: DataFrame, confirms: DataFrame) -> DataFrame:
     """One store-platform fulfilment request per newly confirmed shipment."""
     a = applied_confirmations(shipments, confirms)

@@ -61,6 +61,12 @@ def ledger_table_with_tier(spark: SparkSession, folder: str) -> DataFrame:
     return lg.ledger_table_with_tier(_levels(spark, folder))
 
 
+def ledger_at_location(spark: SparkSession, folder: str,
+                       location: str | None = "Reserve Warehouse") -> DataFrame:
+    """Ledger of the SKUs that have units at one location."""
+    return lg.ledger_at_location(ledger_table_with_tier(spark, folder), location)
+
+
 def ledger_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """One-row ledger dashboard."""
     pos = read_table(spark, folder, PURCHASE_ORDERS)

@@ -46,6 +46,11 @@ def po_header_totals(spark: SparkSession, folder: str) -> DataFrame:
     return po.po_header_totals(_pos(spark, folder))
 
 
+def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Punctual arrival and received against ordered units, per supplier."""
+    return po.supplier_scorecard(_pos(spark, folder))
+
+
 def po_receipt_status(spark: SparkSession, folder: str) -> DataFrame:
     """Discrepancy, partial or fully received, per arrived or completed PO."""
     return po.po_receipt_status(_pos(spark, folder))

@@ -37,6 +37,11 @@ def pending_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return sh.pending_shipments(read_table(spark, folder, SHIPMENTS))
 
 
+def shipped_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipped orders with carrier, tracking number and shipping time."""
+    return sh.shipped_orders(*_tables(spark, folder))
+
+
 def fulfilment_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Fulfilment request records for newly confirmed shipments, as JSON lines."""
     ships, confirms = _tables(spark, folder)

@@ -91,73 +91,60 @@ WAREHOUSE_HEADER_SYNONYMS = {
 }
 
 
-def _cells(df: DataFrame) -> Column:
-    return F.array(*[F.col(c) for c in df.columns if c not in ("_row", "_file")])
+#: Columns that a sheet may have. Rows keep their own width up to this.
+SHEET_COLUMNS = 256
 
 
-def read_headerless(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """CSV rows as cell arrays with their position in the file."""
-    raw = spark.read.option("header", False).option("encoding", encoding).csv(path)
-    return raw.select(_cells(raw).alias("cells"),
-                      F.monotonically_increasing_id().alias("_row"))
+def read_sheets(spark: SparkSession, paths, encoding: str = "UTF-8") -> DataFrame:
+    """Rows of CSV sheets: ``file``, ``_row`` (increasing within a file) and ``cells``.
 
-
-def header_row(rows: DataFrame, min_cells: int = 3) -> tuple[int, list[str]]:
-    """Position and cells of the real header row.
-
-    The first row is the header unless all its cells are blank; then it is
-    the first row with at least ``min_cells`` non-blank cells.
+    Each row has as many cells as its last filled one, whatever the first line
+    of the file looks like.
     """
-    nonblank = F.size(F.filter("cells", lambda x: x.isNotNull() & (strip_ws(x) != "")))
-    first = rows.agg(F.min_by(F.struct("_row", "cells"), "_row").alias("r")).first()["r"]
-    if first is not None and any(c is not None and c.strip() for c in first["cells"]):
-        return first["_row"], list(first["cells"])
-    r = rows.where(nonblank >= min_cells).agg(
-        F.min_by(F.struct("_row", "cells"), "_row").alias("r")).first()["r"]
-    if r is None:
-        raise ValueError("no header row found")
-    return r["_row"], list(r["cells"])
-
-
-def resolve_synonyms(headers: list[str], synonyms=None) -> dict[str, int]:
-    """Canonical column -> header position. Headers are compared stripped and
-    lower-cased; the first listed synonym present wins, a header is used for
-    one column only, and among repeated headers the last one counts."""
-    synonyms = synonyms or WAREHOUSE_HEADER_SYNONYMS
-    norm = {}
-    for i, h in enumerate(headers):
-        norm[("" if h is None else str(h)).strip().lower()] = i
-    used, out = set(), {}
-    for target, cands in synonyms.items():
-        for cand in cands:
-            if cand in norm:
-                if norm[cand] not in used:
-                    out[target] = norm[cand]
-                    used.add(norm[cand])
-                break
-    return out
+    names = [f"c{i}" for i in range(SHEET_COLUMNS)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in names)).option("encoding", encoding)
+           .option("recursiveFileLookup", True).csv(paths))
+    cells = F.array(*names)
+    width = F.greatest(*[F.when(F.col(c).isNotNull(), i + 1).otherwise(0) for i, c in enumerate(names)])
+    return raw.select(F.col("_metadata.file_path").alias("file"),
+                      F.monotonically_increasing_id().alias("_row"),
+                      F.slice(cells, 1, width).alias("cells"))
+
+
+def warehouse_headers(rows: DataFrame) -> DataFrame:
+    """Header row of each sheet: ``file``, ``head_row`` and ``places`` (canonical column -> cell number).
+
+    The header is the first row that names both an SKU and a stock column, so
+    titles and notes above it do not matter. Where several cells name the same
+    column, the synonym listed first decides, then the leftmost cell.
+    """
+    known = [(name, target, rank) for target, names in WAREHOUSE_HEADER_SYNONYMS.items()
+             for rank, name in enumerate(names)]
+    synonyms = rows.sparkSession.createDataFrame(known, "name string, target string, rank int")
+    named = (rows.select("file", "_row", F.posexplode("cells").alias("pos", "cell"))
+             .withColumn("name", F.lower(strip_ws("cell"))).join(F.broadcast(synonyms), "name"))
+    best = named.groupBy("file", "_row", "target").agg(F.min(F.struct("rank", "pos")).alias("b"))
+    places = best.groupBy("file", "_row").agg(
+        F.map_from_entries(F.collect_list(F.struct("target", F.col("b.pos") + 1))).alias("places"))
+    return (places.where(F.map_contains_key("places", "sku") & F.map_contains_key("places", "stock_qty"))
+            .groupBy("file").agg(F.min("_row").alias("head_row"), F.min_by("places", "_row").alias("places")))
 
 
 def discover_warehouse_header(rows: DataFrame) -> DataFrame:
-    """Warehouse rows below the discovered header, columns mapped by synonyms.
+    """Warehouse rows below each sheet's header, columns mapped by synonyms.
 
     Returns the raw warehouse layout (``source_row`` plus the canonical text
     columns) ready for ``canonical_warehouse``; a sheet without an SKU or a
     stock column is refused.
     """
-    pos, headers = header_row(rows)
-    mapping = resolve_synonyms(headers)
-    missing = [c for c in ("sku", "stock_qty") if c not in mapping]
-    if missing:
-        raise ValueError(f"warehouse sheet: no {', '.join(missing)} column in {headers}")
-    data = rows.where(F.col("_row") > pos)
-    cols = [F.col("_row").alias("source_row")]
-    for target in WAREHOUSE_HEADER_SYNONYMS:
-        if target in mapping:
-            cols.append(F.element_at("cells", mapping[target] + 1).alias(target))
-        else:
-            cols.append(F.lit("" if target != "upc" else None).cast("string").alias(target))
-    return data.select(*cols)
+    heads = warehouse_headers(rows)
+    refused = rows.select("file").distinct().join(heads, "file", "left_anti").first()
+    if refused:
+        raise ValueError(f"warehouse sheet {refused['file']}: no header with an SKU and a stock column")
+    data = rows.join(heads, "file").where(F.col("_row") > F.col("head_row"))
+    return data.select(F.col("_row").alias("source_row"), *[
+        F.when(F.map_contains_key("places", t), F.try_element_at("cells", F.try_element_at("places", F.lit(t))))
+        .otherwise(F.lit(None if t == "upc" else "")).alias(t) for t in WAREHOUSE_HEADER_SYNONYMS])
 
 
 # ---------------------------------------------------------------- sheet items
@@ -180,9 +167,7 @@ def sheet_items_from_files(spark: SparkSession, paths) -> DataFrame:
     columns are the first columns (in column order) whose header contains a
     keyword. Rows with a junk SKU are dropped.
     """
-    raw = spark.read.option("header", False).option("recursiveFileLookup", True).csv(paths)
-    rows = raw.select(F.col("_metadata.file_path").alias("file"), _cells(raw).alias("cells"),
-                      F.monotonically_increasing_id().alias("_row"))
+    rows = read_sheets(spark, paths)
     heads = rows.groupBy("file").agg(F.min_by(F.struct("_row", "cells"), "_row").alias("h"))
     cols = heads.select("file", F.col("h._row").alias("head_row"),
                         _first_header(F.col("h.cells"), SKU_KEYWORDS).alias("si"),
