@@ -18,7 +18,7 @@ SHINGLE_WORDS = 5
 #: Odd 64-bit multipliers, one per word of a shingle, and the finisher's.
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                      0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -29,7 +29,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about 3 MB of text; a longer text stands alone."""
+    """Cut batches into runs of rows with about 1 MB of text; a longer text stands alone.
+
+    After each batch, memory that Arrow keeps for reuse goes back to the system.
+    """
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
@@ -38,6 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             end = max(start + 1, int(np.searchsorted(size, before + _SLICE_BYTES, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
