@@ -10,23 +10,22 @@ warehouse SKU ``w`` (``S`` is the set of store-only keys):
 5. ``w`` has at least 5 characters and some ``s`` contains ``w`` or lies
    within ``w``: the smallest such ``s``.
 
-Rules 1-4 are equi-joins on a rewritten key. Rule 5 is a containment
-(theta) join; instead of comparing every pair it is made exact and
-equi-joinable by enumerating substrings: the proper substrings of length
->= 5 of every store key (pre-aggregated to the smallest store key per
-substring, so a common substring never fans out), and all proper substrings
-of each warehouse key. Every candidate list is then reduced with one
-``min`` over (rule, letter order, store key) per warehouse key.
+Rules 1-4 are equi-joins on a rewritten key. Rule 5 looks only at keys that
+they leave over. Containment is found by an equi-join on five-character
+pieces, each key asking for its rarest piece; store keys of up to four
+characters (also the empty key of a SKU without letters and digits) are joined
+to the short pieces of the warehouse keys. Every candidate list is then reduced
+with one ``min`` over (rule, letter order, store key) per warehouse key.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.labels import REPORT_LOCATIONS
 from shelfsync.functions.text import GENDER_PREFIXES
+from shelfsync.session import shared_dir
 
 MIN_SUBSTRING = 5
 
@@ -41,20 +40,25 @@ def _candidate(df: DataFrame, rule: int, rank: Column, letter: Column) -> DataFr
                      .alias("hit"))
 
 
-def _substrings(key: Column, min_len: int, proper: bool = True) -> Column:
-    """Distinct substrings of ``key`` with length >= min_len (proper ones only if asked)."""
-    n = F.length(key)
-    top = n - 1 if proper else n
-    starts = F.sequence(F.lit(1), F.greatest(n - F.lit(min_len) + 1, F.lit(1)))
-    per_start = F.transform(
-        starts,
-        lambda i: F.transform(
-            F.sequence(F.lit(min_len), F.greatest(F.least(top, n - i + 1), F.lit(min_len))),
-            lambda m: F.substr(key, i, m),
-        ),
-    )
-    return F.filter(F.array_distinct(F.flatten(per_start)),
-                    lambda x: (F.length(x) >= min_len) & (F.length(x) <= top))
+def _pieces(key: Column, size: int) -> Column:
+    """Distinct substrings of ``key`` with ``size`` characters; null if it is shorter."""
+    last = F.length(key) - F.lit(size - 1)
+    return F.when(last >= 1, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), last), lambda i: F.substr(key, i, F.lit(size)))))
+
+
+def _contained(parts: DataFrame, wholes: DataFrame) -> DataFrame:
+    """Pairs of a key ``part`` of five characters or more and a key ``whole`` that contains it.
+
+    A key lies only within keys that hold all its five-character pieces, so
+    each looks at the holders of its rarest piece.
+    """
+    index = wholes.select("whole", F.explode(_pieces(F.col("whole"), MIN_SUBSTRING)).alias("piece"))
+    holders = index.groupBy("piece").agg(F.count("*").alias("n"))
+    asked = (parts.select("part", F.explode(_pieces(F.col("part"), MIN_SUBSTRING)).alias("piece"))
+             .join(holders, "piece", "left").groupBy("part")
+             .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece")).getField("piece").alias("piece")))
+    return asked.join(index, "piece").where(F.col("whole").contains(F.col("part"))).select("part", "whole")
 
 
 def match_candidates(wh_keys: DataFrame, store_keys: DataFrame) -> DataFrame:
@@ -88,20 +92,16 @@ def match_candidates(wh_keys: DataFrame, store_keys: DataFrame) -> DataFrame:
     r4 = w.withColumn("k", F.concat(F.lit("0"), F.col("w"))).join(s, F.col("k") == F.col("s"))
     r4 = _candidate(r4, 4, F.lit(0), F.lit(None).cast("string"))
 
-    long_w = w.where(F.length("w") >= MIN_SUBSTRING)
-    # Store keys that contain w: index every proper substring (length >= 5)
-    # of the store keys, keeping only the smallest store key per substring.
-    s_index = (s.where(F.length("s") > MIN_SUBSTRING)
-               .select("s", F.explode(_substrings(F.col("s"), MIN_SUBSTRING)).alias("k"))
-               .groupBy("k").agg(F.min("s").alias("s")))
-    r5a = long_w.join(s_index, F.col("w") == F.col("k")).select("w", "s")
-    # Store keys that lie within w: every proper substring of w, any length.
-    w_parts = long_w.select("w", F.explode(_substrings(F.col("w"), 1)).alias("k"))
-    r5b = w_parts.join(s, F.col("k") == F.col("s")).select("w", "s")
-    r5 = r5a.unionByName(r5b).where(F.col("w") != F.col("s"))
-    r5 = _candidate(r5, 5, F.lit(0), F.lit(None).cast("string"))
-
-    hits = r1.unionByName(r2).unionByName(r3).unionByName(r4).unionByName(r5)
+    hits = r1.unionByName(r2).unionByName(r3).unionByName(r4)
+
+    rest = w.where(F.length("w") >= MIN_SUBSTRING).join(hits.select("w"), "w", "left_anti")
+    above = _contained(rest.toDF("part"), s.toDF("whole")).toDF("w", "s")
+    below = _contained(s.toDF("part"), rest.toDF("whole")).toDF("s", "w").select("w", "s")
+    short = F.concat(F.array(F.lit("")), *[_pieces(F.col("w"), k) for k in range(1, MIN_SUBSTRING)])
+    within = rest.select("w", F.explode(short).alias("s")).join(
+        s.where(F.length("s") < MIN_SUBSTRING), "s").select("w", "s")
+    r5 = above.unionByName(below).unionByName(within).where(F.col("w") != F.col("s"))
+    hits = hits.unionByName(_candidate(r5, 5, F.lit(0), F.lit(None).cast("string")))
     best = hits.groupBy("w").agg(F.min("hit").alias("hit"))
     rule = F.col("hit.rule")
     letter = F.upper(F.col("hit.letter"))
@@ -125,14 +125,14 @@ SKU_ERROR_COLUMNS = ("wh_sku_norm", "shopify_sku_norm", "wh_sku", "shopify_sku",
 def sku_errors(facts: DataFrame) -> DataFrame:
     """Suspected typo report from the per-SKU fact table (one row per matched w).
 
-    The two classes are persisted once (memory, spilling to disk) because
-    every rule reads them; otherwise each rule would recompute the facts.
+    The two classes are checkpointed because every rule reads them;
+    otherwise each rule would recompute the facts.
     """
     cols = ["sku_norm", "class", "wh_sku", "wh_desc", "wh_location", "wh_stock", "shopify_sku",
             "title", "online", "all_total"] + [f"loc_{c}" for _, c in REPORT_LOCATIONS
                                                if c != "online"]
-    sub = facts.where(F.col("class").isin("wh_only", "store_only")).select(*cols) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(facts.sparkSession)
+    sub = facts.where(F.col("class").isin("wh_only", "store_only")).select(*cols).checkpoint()
     wh_only = sub.where(F.col("class") == "wh_only")
     store_only = sub.where(F.col("class") == "store_only")
     pairs = match_candidates(wh_only.select(F.col("sku_norm").alias("w")),

@@ -34,8 +34,7 @@ def movement_checks(moves: DataFrame, variants: DataFrame, locations: DataFrame,
     m = distinct_moves(moves)
     known = variants.where(F.col("sku").isNotNull()).select("sku").distinct() \
         .withColumn("known_sku", F.lit(True))
-    # The location dimension is a small fixed table, so it is broadcast.
-    active = F.broadcast(active_location_names(locations).withColumn("active_loc", F.lit(True)))
+    active = active_location_names(locations).withColumn("active_loc", F.lit(True))
     stock = inv.where(F.col("sku").isNotNull() & F.col("location").isNotNull()).groupBy(
         "sku", "location").agg(F.sum("on_hand").cast("bigint").alias("stock"))
     j = (m.join(known, "sku", "left").join(active, "location", "left")
@@ -65,8 +64,8 @@ def movement_checks(moves: DataFrame, variants: DataFrame, locations: DataFrame,
 
 def valid_movements(checks: DataFrame, locations: DataFrame) -> DataFrame:
     """Movements without issues; transfers also need a different active destination."""
-    dest = F.broadcast(active_location_names(locations).select(
-        F.col("location").alias("to_location"), F.lit(True).alias("dest_ok")))
+    dest = active_location_names(locations).select(
+        F.col("location").alias("to_location"), F.lit(True).alias("dest_ok"))
     v = checks.where(F.col("valid")).join(dest, "to_location", "left")
     ok = (F.col("type") != "traslado") | (
         F.col("dest_ok").isNotNull() & (F.col("to_location") != F.col("location")))
@@ -105,6 +104,24 @@ def ledger_levels(valid: DataFrame) -> DataFrame:
         "sku", "location", "on_hand", "moves", "description")
 
 
+def opening_balance(feed: DataFrame) -> DataFrame:
+    """Units per SKU and location from text lines of nested JSON, ``{sku: {location: units}}``."""
+    skus = feed.select(F.explode(F.from_json("value", "map<string, map<string, bigint>>"))
+                       .alias("sku", "by_location"))
+    units = skus.select("sku", F.explode("by_location").alias("location", "units"))
+    return units.groupBy("sku", "location").agg(F.sum("units").alias("opening"))
+
+
+def with_opening_balance(levels: DataFrame, opening: DataFrame) -> DataFrame:
+    """Ledger that starts from an opening balance; SKUs and locations match by exact text."""
+    moved = levels.select("sku", "location", F.col("on_hand").alias("moved"))
+    zero = F.lit(0).cast("bigint")
+    both = opening.join(moved, ["sku", "location"], "full").select(
+        "sku", "location", F.coalesce("opening", zero).alias("opening"),
+        F.coalesce("moved", zero).alias("moved"))
+    return both.withColumn("on_hand", F.col("opening") + F.col("moved"))
+
+
 def ledger_table_with_tier(levels: DataFrame) -> DataFrame:
     per = levels.groupBy("sku").agg(
         F.first("description").alias("description"),

@@ -97,7 +97,7 @@ def fulfillability(lines: DataFrame, inv: DataFrame) -> DataFrame:
     avail = F.coalesce("available_stock", z)
     inc = F.coalesce("incoming_stock", z)
     eff = avail + inc
-    gap = F.greatest(F.lit(0.0), F.col("qty_ordered") - eff).cast("bigint")
+    gap = F.greatest(F.lit(0.0), F.col("qty_ordered") - eff).try_cast("bigint")
     return j.select(
         "source_row", "order_id", "sku", "item_name", "qty_ordered", "financial_status",
         avail.alias("available_stock"), inc.alias("incoming_stock"),

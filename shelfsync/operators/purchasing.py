@@ -144,7 +144,7 @@ def po_waiting_orders(pos: DataFrame, lines: DataFrame) -> DataFrame:
     return j.select(
         "po_id", k["sku"].alias("sku"), "source_row", "order_id",
         first_chars("item_name", 50).alias("item"),
-        F.col("qty_ordered").cast("bigint").alias("qty"), "waiting",
+        F.col("qty_ordered").try_cast("bigint").alias("qty"), "waiting",
     )
 
 

@@ -56,4 +56,4 @@ def without_blocked_files(raw_stock: DataFrame, checks: DataFrame) -> DataFrame:
     """Store export rows of files that passed every check."""
     blocked = checks.where(F.col("source") == "stock_export").select(
         F.col("file").alias("export_file")).distinct()
-    return raw_stock.join(F.broadcast(blocked), "export_file", "left_anti")
+    return raw_stock.join(blocked, "export_file", "left_anti")

@@ -14,7 +14,7 @@ the reconciliation job persists once and every report reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions.labels import (accuracy_band, delta_status, discrepancy_action,
@@ -144,6 +144,25 @@ def misassignment_report(facts: DataFrame) -> DataFrame:
     )
 
 
+def moves_to_online(report: DataFrame, inv: DataFrame) -> DataFrame:
+    """Units to move to 'Online' from other locations, largest holding first, until none is missing.
+
+    ``report`` is the misassignment report. Holdings are summed before the
+    window, so a SKU brings one row per store and location to it.
+    """
+    missing = report.where("wh_stock > online").select(
+        "sku_norm", (F.col("wh_stock") - F.col("online")).alias("missing"))
+    held = inv.where("location <> 'Online'").groupBy("sku_norm", "store", "location").agg(
+        F.sum("on_hand").alias("units")).where("units > 0")
+    before = Window.partitionBy("sku_norm").orderBy(F.desc("units"), "store", "location").rowsBetween(
+        Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.sum("units").over(before), F.lit(0))
+    moves = held.join(missing, "sku_norm").withColumn(
+        "qty", F.least("units", F.col("missing") - taken).cast("bigint")).where("qty > 0")
+    return moves.select("sku_norm", "store", "location", "qty",
+                        (F.col("units") - F.col("qty")).cast("bigint").alias("qty_left"))
+
+
 def pure_discrepancy(facts: DataFrame) -> DataFrame:
     p = _discrepant(facts).where(F.col("other_total") <= 0)
     return p.select(

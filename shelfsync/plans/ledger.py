@@ -10,6 +10,7 @@ from shelfsync.operators import purchasing as po
 from shelfsync.plans.reconciliation import inventory
 from shelfsync.session import run_dir
 from shelfsync.sources import sinks
+from shelfsync.streaming.versioned import VersionedTable
 from shelfsync.sources.tables import (LOCATIONS, MOVEMENTS, PRODUCT_FEED, PURCHASE_ORDERS,
                                       read_table)
 
@@ -56,6 +57,11 @@ def ledger_levels(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_and_read(spark, _levels(spark, folder), out)
 
 
+def ledger_with_opening_balance(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Ledger that starts from the platform's inventory feed, a folder of nested JSON lines."""
+    return lg.with_opening_balance(_levels(spark, folder), lg.opening_balance(spark.read.text(feed)))
+
+
 def ledger_table_with_tier(spark: SparkSession, folder: str) -> DataFrame:
     """One row per SKU with units by location, total and stock tier."""
     return lg.ledger_table_with_tier(_levels(spark, folder))
@@ -92,16 +98,19 @@ def stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decisions(spark: SparkSession, folder: str):
-    valid = valid_movements(spark, folder)
+    """Decisions on all transfers, and the valid movements they rest on, checked once."""
+    valid = sinks.write_and_read(spark, valid_movements(spark, folder),
+                                 run_dir(spark, "valid_movements") + "/movements")
     return lg.apply_transfers(valid), valid
 
 
-def apply_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Transfers decided in time order; accepted ones logged, rejected ones with reason."""
+def apply_transfers(spark: SparkSession, folder: str, transfer_log: str | None = None) -> DataFrame:
+    """Transfers decided in time order; accepted ones logged once, rejected ones with reason."""
     decisions, valid = _decisions(spark, folder)
     out = run_dir(spark, "transfers")
     table = sinks.write_and_read(spark, decisions, f"{out}/decisions")
-    sinks.write_table(lg.accepted_transfers(table, valid), f"{out}/transfer_log", mode="append")
+    log = VersionedTable(spark, transfer_log or f"{out}/transfer_log")
+    log.merge(lg.accepted_transfers(table, valid), ["move_id"])
     sinks.write_table(table.where(~F.col("accepted")).withColumn(
         "reason", F.lit("insufficient stock at origin")), f"{out}/rejected")
     return table

@@ -17,6 +17,7 @@ from shelfsync.operators.sequence import number_rows
 from shelfsync.plans.orders import order_lines
 from shelfsync.session import run_dir
 from shelfsync.sources import sinks
+from shelfsync.streaming.versioned import VersionedTable
 from shelfsync.sources.tables import (INVOICE_CELLS, INVOICE_LINES, PO_EVENTS, PURCHASE_ORDERS,
                                       read_table)
 
@@ -28,6 +29,16 @@ def _pos(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PURCHASE_ORDERS)
 
 
+def _po_table(spark: SparkSession, folder: str, path: str | None):
+    """The purchase-order table at ``path`` and its orders.
+
+    Without a path, or at an empty one, a new table starts from the folder's purchase orders.
+    """
+    table = VersionedTable(spark, path or run_dir(spark, "purchase_orders") + "/purchase_orders")
+    current = table.latest()
+    return table, _pos(spark, folder) if current is None else current
+
+
 def _as_of(as_of):
     d = as_utc_datetime(as_of)
     return ts_literal(d), F.lit(d.date())
@@ -56,13 +67,14 @@ def po_receipt_status(spark: SparkSession, folder: str) -> DataFrame:
     return po.po_receipt_status(_pos(spark, folder))
 
 
-def po_auto_arrival(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """In-transit POs whose ETA has come, marked arrived; the PO table is rewritten."""
+def po_auto_arrival(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                    po_table: str | None = None) -> DataFrame:
+    """In-transit POs whose ETA has come, marked arrived in the PO table."""
     ts, day = _as_of(as_of)
-    arrived = po.po_auto_arrival(_pos(spark, folder), ts, day)
-    out = run_dir(spark, "purchase_orders") + "/purchase_orders"
-    table = sinks.write_and_read(spark, arrived, out)
-    return table.select("po_id", "status", "arrived_at", "eta_date", "changed")
+    table, pos = _po_table(spark, folder, po_table)
+    arrived = po.po_auto_arrival(pos, ts, day)
+    table.merge(arrived.drop("eta_date", "changed"), ["po_id"])
+    return arrived.select("po_id", "status", "arrived_at", "eta_date", "changed")
 
 
 def po_eta_view(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -78,9 +90,16 @@ def po_waiting_orders(spark: SparkSession, folder: str) -> DataFrame:
     return po.po_waiting_orders(_pos(spark, folder), order_lines(spark, folder))
 
 
-def po_status_from_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Current PO status and stamps replayed from tick events."""
-    return po.po_status_from_events(_pos(spark, folder), read_table(spark, folder, PO_EVENTS))
+def po_status_from_events(spark: SparkSession, folder: str,
+                          po_table: str | None = None) -> DataFrame:
+    """Current PO status and stamps replayed from tick events, merged into the PO table."""
+    table, pos = _po_table(spark, folder, po_table)
+    status = sinks.write_and_read(
+        spark, po.po_status_from_events(pos, read_table(spark, folder, PO_EVENTS)),
+        run_dir(spark, "po_status") + "/status")
+    current = status.drop("events").dropDuplicates(["po_id"])
+    table.merge(pos.drop("status", "arrived_at", "completed_at").join(current, "po_id"), ["po_id"])
+    return status
 
 
 def receiving_checklist(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,11 +110,15 @@ def receiving_checklist(spark: SparkSession, folder: str) -> DataFrame:
     return cl
 
 
-def apply_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger additions from received PO lines; receipt movements are appended."""
+def apply_receipts(spark: SparkSession, folder: str, movement_log: str | None = None) -> DataFrame:
+    """Ledger additions from received PO lines; the movement log takes each receipt line once.
+
+    Received units are cumulative, so a later run replaces a line's earlier figure.
+    """
     pos = _pos(spark, folder)
     out = run_dir(spark, "receipts")
-    sinks.write_table(po.receipt_movements(pos), f"{out}/movements", mode="append")
+    log = VersionedTable(spark, movement_log or f"{out}/movements")
+    log.merge(po.receipt_movements(pos), ["reference", "line_pos"])
     sinks.write_table(po.po_receipt_status(pos), f"{out}/po_receipt_status")
     return po.apply_receipts(pos)
 
@@ -149,18 +172,41 @@ def published_purchase_orders(headers: DataFrame, items: DataFrame, as_of,
     )
 
 
+def as_purchase_orders(published: DataFrame) -> DataFrame:
+    """Published POs in the columns of the purchase-order table, with the invoice's ``doc_id``."""
+    lines = F.transform("skus", lambda x: F.struct(
+        x["sku"].alias("sku"), x["desc"].alias("descr"), x["qty"].alias("qty"),
+        F.lit(None).cast("bigint").alias("received")))
+    never = F.lit(None).cast("timestamp")
+    return published.select(
+        "po_id", "doc_id", "brand", "supplier", "eta", "location", "status",
+        F.to_timestamp("created", "yyyy-MM-dd HH:mm").alias("created"), "po_number", "ship_via",
+        "tracking", never.alias("arrived_at"), never.alias("completed_at"), lines.alias("lines"))
+
+
 def publish_purchase_orders(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                             start_seq: int = 1, eta: str = "",
                             location: str = "Reserve Warehouse",
                             po_table: str | None = None) -> DataFrame:
-    """Publish POs from invoices; append them to the PO table, report skipped invoices."""
+    """Publish POs from invoices; add them to the PO table, report skipped invoices.
+
+    A repeated run adds nothing. If the table already gives one of the ids to
+    another invoice, the run is refused: ``start_seq`` must follow the day's last number.
+    """
     headers = invoice_header_fields(spark, folder)
     items = invoice_items_resolved(spark, folder)
     pos = published_purchase_orders(headers, items, as_of, start_seq, eta, location)
     out = run_dir(spark, "publish")
-    table = po_table or f"{out}/purchase_orders"
+    table = VersionedTable(spark, po_table or f"{out}/purchase_orders")
     published = sinks.write_and_read(spark, pos, f"{out}/published")
-    sinks.write_table(published, table, mode="append")
+    known = table.latest()
+    if known is not None:
+        taken = known.select("po_id", F.col("doc_id").alias("other") if "doc_id" in known.columns
+                             else F.lit(None).cast("bigint").alias("other"))
+        clash = published.join(taken, "po_id").where(~F.col("doc_id").eqNullSafe(F.col("other")))
+        if not clash.isEmpty():
+            raise ValueError(f"purchase order ids from number {start_seq} on are taken")
+    table.merge(as_purchase_orders(published), ["po_id"], replace=False)
     skipped = headers.join(published.select("doc_id"), "doc_id", "left_anti").join(
         items.groupBy("doc_id").count(), "doc_id", "left").select(
         "doc_id", F.when(F.col("brand") == "", "no brand").otherwise("no items").alias("reason"))

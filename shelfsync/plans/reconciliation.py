@@ -22,8 +22,13 @@ from shelfsync.sources.exports import (INVENTORY_COLUMNS, canonical_inventory,
 from shelfsync.sources.tables import STOCK_EXPORT, WAREHOUSE_MASTER, read_table
 
 
+def checked_inventory(raw: DataFrame) -> DataFrame:
+    """Inventory rows of the store export files that pass every check."""
+    return canonical_inventory(quality.without_blocked_files(raw, quality.stock_export_checks(raw)))
+
+
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return canonical_inventory(read_table(spark, folder, STOCK_EXPORT))
+    return checked_inventory(read_table(spark, folder, STOCK_EXPORT))
 
 
 def warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +129,13 @@ def discrepancy_report(spark: SparkSession, folder: str) -> DataFrame:
     return rep.orderBy(*order)
 
 
+def moves_to_online(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves from other store locations to 'Online' that make up for units missing there."""
+    inv = inventory(spark, folder)
+    facts = fx.sku_facts(inv, warehouse(spark, folder))
+    return reconcile.moves_to_online(reconcile.misassignment_report(facts), inv)
+
+
 def wh_only_report(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse SKUs with stock that no store lists at all."""
     return reconcile.wh_only_report(sku_facts_of(spark, folder)).orderBy(
@@ -159,7 +171,8 @@ def export_sku_errors(spark: SparkSession, folder: str, match_type: str | None =
 
 def report_footers(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, splits and unit sums of the five reconciliation reports."""
-    f = sku_facts_of(spark, folder).cache()
+    f = sinks.write_and_read(spark, sku_facts_of(spark, folder),
+                             run_dir(spark, "sku_facts") + "/sku_facts", "class")
     return reconcile.report_footers(
         reconcile.discrepancy_report(f), reconcile.wh_only_report(f),
         reconcile.store_only_report(f), reconcile.misassignment_report(f),
@@ -214,11 +227,8 @@ def reconcile_stores_to_warehouse(spark: SparkSession, folder: str) -> DataFrame
 
 def ingest_stock_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical inventory table, written partitioned by store after file checks."""
-    raw = read_table(spark, folder, STOCK_EXPORT)
-    checks = quality.stock_export_checks(raw)
     out = run_dir(spark, "inventory") + "/inventory"
-    inv = sinks.write_and_read(spark, canonical_inventory(
-        quality.without_blocked_files(raw, checks)), out, "store")
+    inv = sinks.write_and_read(spark, inventory(spark, folder), out, "store")
     return inv.select(*INVENTORY_COLUMNS)
 
 

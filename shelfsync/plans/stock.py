@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfsync.operators import orders as ords
 from shelfsync.operators import stock_views as sv
-from shelfsync.plans.reconciliation import inventory, warehouse
+from shelfsync.plans.reconciliation import checked_inventory, inventory, warehouse
 from shelfsync.session import run_dir
-from shelfsync.sources import sinks
 from shelfsync.sources.exports import canonical_orders
-from shelfsync.sources.tables import ORDER_LINES, STOCK_EXPORT, WAREHOUSE_MASTER, read_table
+from shelfsync.sources.tables import (ORDER_LINES, STOCK_EXPORT, STOCK_SNAPSHOTS, WAREHOUSE_MASTER,
+                                      read_table)
+from shelfsync.streaming.versioned import VersionedTable
 
 # Pattern used by the default title search.
 DEFAULT_TITLE_PATTERN = "jersey|bib"
@@ -82,38 +83,32 @@ def upsert_current_stock(spark: SparkSession, folder: str, table: str | None = N
     version folder and returns it, so a rerun or restart reads a complete
     earlier version and reaches the same table.
     """
-    inv = inventory(spark, folder)
-    base = table or run_dir(spark, "current_stock")
-    current = _latest_version(spark, base)
-    merged = sv.merge_current_stock(current, inv)
-    version = _next_version(spark, base)
-    return sinks.write_and_read(spark, merged, f"{base}/v{version:06d}")
-
-
-def _versions(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        ok = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        if name.startswith("v") and name[1:].isdigit() and ok:
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def _latest_version(spark: SparkSession, base: str):
-    v = _versions(spark, base)
-    return spark.read.parquet(f"{base}/v{v[-1]:06d}") if v else None
-
-
-def _next_version(spark: SparkSession, base: str) -> int:
-    v = _versions(spark, base)
-    return (v[-1] + 1) if v else 1
+    current = VersionedTable(spark, table or run_dir(spark, "current_stock"))
+    done = current.versions()
+    merged = sv.merge_current_stock(current.latest(), inventory(spark, folder))
+    current.write(merged, done[-1] + 1 if done else 0)
+    return current.latest()
+
+
+def stock_export_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Versions of the stock of every SKU and location over successive store exports.
+
+    ``table`` holds the figures of every export loaded so far, the history
+    made from them and the current stock. Files may arrive in any order, and
+    loading one again changes nothing.
+    """
+    base = table or run_dir(spark, "stock_history")
+    figures = sv.export_figures(checked_inventory(read_table(spark, folder, STOCK_SNAPSHOTS)))
+    loaded = VersionedTable(spark, f"{base}/exports").merge(
+        figures, ["store", "sku_norm", "location", "exported_at", "export_file"])
+    versions = VersionedTable(spark, f"{base}/history")
+    versions.write(sv.stock_versions(loaded), len(versions.versions()))
+    history = versions.latest()
+    current = VersionedTable(spark, f"{base}/current_stock")
+    current.write(history.where("valid_to is null").select(
+        "store", "sku_norm", "location", *sv.STOCK_COLUMNS, F.col("last_seen").alias("exported_at")),
+        len(current.versions()))
+    return history
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
 
 
 def write_csv(df: DataFrame, path: str, order_by=None, partition_by=None) -> str:
-    """Header CSV folder; rows sorted when an order is given."""
-    out = df.orderBy(*order_by) if order_by else df
+    """Header CSV folder; rows sorted when an order is given. A partition value has one file."""
+    out = df
+    if partition_by:
+        out = df.repartition(partition_by).sortWithinPartitions(partition_by, *(order_by or []))
+    elif order_by:
+        out = df.orderBy(*order_by)
     w = out.write.mode("overwrite").option("header", True).option("emptyValue", "")
     if partition_by:
         w = w.partitionBy(partition_by)

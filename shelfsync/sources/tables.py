@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 STOCK_EXPORT = "stock_export"
+STOCK_SNAPSHOTS = "stock_snapshots"
 WAREHOUSE_MASTER = "warehouse_master"
 ORDER_LINES = "order_lines"
 PRODUCT_FEED = "product_feed"

@@ -1,4 +1,4 @@
-"""Versioned tables updated once per micro-batch.
+"""Versioned tables updated once per micro-batch or job run.
 
 A streaming job that upserts into a Parquet table writes each micro-batch's
 result as a new version folder named after the batch id and reads the newest
@@ -51,6 +51,23 @@ class VersionedTable:
         v = self.versions()
         return self.spark.read.parquet(self.version_path(v[-1])) if v else None
 
+    def merge(self, rows: DataFrame, keys: list[str], replace: bool = True) -> DataFrame:
+        """Write the next version with ``rows`` merged in by key, and return it.
+
+        Rows of the table with the same keys give way, or stay if ``replace``
+        is false. Either way merging the same rows again changes nothing.
+        """
+        done, current = self.versions(), self.latest()
+        if current is not None:
+            old, new = current, rows
+            if replace:
+                old = current.join(rows.select(*keys), keys, "left_anti")
+            else:
+                new = rows.join(current.select(*keys), keys, "left_anti")
+            rows = new.unionByName(old, allowMissingColumns=True)
+        self.write(rows, done[-1] + 1 if done else 0)
+        return self.latest()
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.version_path(batch_id))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from shelfsync.operators import fuzzy, ledger, purchasing, stock_views
 
 
@@ -34,7 +36,8 @@ def _brute_match(ws, ss):
     return out
 
 
-def test_fuzzy_rules_match_brute_force(spark):
+@pytest.mark.parametrize("more", [set(), {"", "foo9"}])
+def test_fuzzy_rules_match_brute_force(spark, more):
     rng = random.Random(7)
     base = ["3mf00012345", "abc12", "xyz9876", "00777", "kfoo99", "ab", "q1234567"]
     ws, ss = set(), set()
@@ -43,7 +46,7 @@ def test_fuzzy_rules_match_brute_force(spark):
         ss.add(rng.choice(["m", "w", "0", "", "k"]) + b + rng.choice(["", "x", "1"]))
     ws |= {"m" + "abc12x", "0" + "xyz9876", "u00777", "12345", "1"}
     ss |= {"1", "234", "abc12x", "777"}
-    ss -= ws
+    ss = (ss | more) - ws
     w_df = spark.createDataFrame([(w,) for w in sorted(ws)], "w string")
     s_df = spark.createDataFrame([(s,) for s in sorted(ss)], "s string")
     got = {r["w"]: (r["s"], r["match_type"])
