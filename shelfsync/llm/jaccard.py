@@ -240,7 +240,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = may_link(one.join(two, F.expr("one.shingle = two.shingle and one.size = two.size and one.part < two.part")
                              & (F.expr("one.shingle < 0") | (F.greatest("one.step", "two.step") <= -shared)))
                     .select(F.col("one.whole").alias("a"), F.col("two.whole").alias("b")).distinct())
-    links = links.union(linked(rest))
+    links = links.union(linked(rest)).checkpoint()
     roots = connected_components(links)
 
     known = rows.filter("n > 0").groupBy("whole").agg(F.min("doc_id").alias("doc_id"))
