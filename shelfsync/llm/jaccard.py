@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm import words
 from shelfsync.llm.graph import connected_components
-from shelfsync.session import shared_dir
+from shelfsync.session import run_dir
+from shelfsync.sources.sinks import write_and_read
 
 #: Entries of the list of common shingles that every task receives (16 bytes each).
 COMMON_SHINGLES = 1 << 17
@@ -126,7 +127,12 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
+    out = run_dir(spark, "similar")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        """Cut the lineage of a large table; Parquet takes a third of a checkpoint's room."""
+        return write_and_read(spark, df, f"{out}/{name}")
+
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common, ranks = _common_shingles(docs)
 
@@ -176,13 +182,14 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     spread = Window.partitionBy("shingle", F.when(is_common, F.pmod("grp", F.lit(_SALTS))).otherwise(0))
     held = (docs.select("text").mapInArrow(prefixes, "shingle long, grp long")
             .select("shingle", "grp", F.min("grp").over(spread).alias("low"), F.max("grp").over(spread).alias("high"))
-            .filter((F.col("low") < F.col("high")) | is_common).select("shingle", "grp").distinct().checkpoint())
+            .filter((F.col("low") < F.col("high")) | is_common).select("shingle", "grp").distinct())
+    held = saved(held, "shared_shingles")
     head = classes.filter("whole = head").select("grp", "whole", "n")
-    held = (held.join(held.groupBy("grp").agg(F.count("*").alias("h")), "grp")
-            .join(head.select("grp", "n"), "grp").checkpoint())
+    counts = held.groupBy("grp").agg(F.count("*").alias("h"))
+    held = saved(held.join(counts.join(head.select("grp", "n"), "grp"), "grp"), "prefixes")
 
-    prefix = (held.groupBy("grp").agg(F.collect_list("shingle").alias("held"))
-              .join(classes, "grp").select("whole", "held", "n", "grp").checkpoint())
+    prefix = saved(held.groupBy("grp").agg(F.collect_list("shingle").alias("held"))
+                   .join(classes, "grp").select("whole", "held", "n", "grp"), "classes")
 
     def may_link(pairs: DataFrame) -> DataFrame:
         """Pairs ``a``, ``b`` without those that share too few shingles of their prefixes."""
@@ -206,7 +213,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
         if wanted.count() <= BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
         full = (docs.select("text").mapInArrow(sets, "whole long, shingles array<long>")
-                .join(wanted, "whole", "left_semi").dropDuplicates(["whole"]).checkpoint())
+                .join(wanted, "whole", "left_semi").dropDuplicates(["whole"]))
         both = F.size(F.array_intersect("sa", "sb"))
         return (pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b")
                 .select("a", "b", both.alias("both"), F.size("sa").alias("na"), F.size("sb").alias("nb"))
@@ -223,17 +230,21 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     meets = (held.drop("n").join(member, "grp")
              .unionByName(member.filter("classes > 1").withColumn("shingle", -F.abs("grp") - 1), allowMissingColumns=True)
              .select("shingle", "whole", "n", "part"))
-    meets = (meets.join(meets.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("k"))
-                        .filter("least < most"), "shingle").drop("least").checkpoint())
+    size = lambda n: F.floor(F.log(n) * 10)
+    held_by = meets.groupBy("shingle").agg(
+        F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("k"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (size(F.col("n")) % 64).cast("int"))).alias("sizes"))
     # If two must share b of the h shingles they bring, the rarest shared one is among the first h - b + 1 of each. b depends on both sizes.
     step = F.row_number().over(Window.partitionBy("whole").orderBy(F.expr("shingle < 0"), "k", "shingle"))
-    size = lambda n: F.floor(F.log(n) * 10)
+    mine = F.sum(F.when(F.col("shingle") >= 0, 1).otherwise(0)).over(Window.partitionBy("whole"))
+    meets = saved(meets.join(held_by.filter("least < most"), "shingle")
+                  .select("shingle", "whole", "n", "part", "k", "sizes", F.expr("part < most").alias("asks"))
+                  .withColumn("step", F.when(F.col("shingle") >= 0, step - mine - 1)).drop("k"), "meetings")
     edge = lambda more: F.least(F.greatest(F.exp((F.col("size") + more) / 10), F.col("n") * percent / 100), F.col("n") * 100 / percent)
     least = F.least(*(_shared_at_least(F.col("n"), edge(more), percent) for more in (0, 1))) - 2
-    mine = F.sum(F.when(F.col("shingle") >= 0, 1).otherwise(0)).over(Window.partitionBy("whole"))
-    meets = meets.withColumn("step", F.when(F.col("shingle") >= 0, step - mine - 1))
-    one = (meets.filter("part < most")
-           .withColumn("size", F.explode(F.sequence(size(F.col("n") * percent / 100), size(F.col("n") * 100 / percent))))
+    reach = F.sequence(size(F.col("n") * percent / 100), size(F.col("n") * 100 / percent))
+    one = (meets.filter("asks")
+           .withColumn("size", F.explode(F.filter(reach, lambda x: F.getbit("sizes", F.pmod(x, F.lit(64)).cast("int")) == 1)))
            .filter((F.col("shingle") < 0) | (F.col("step") <= -F.greatest(least, F.lit(1)))).alias("one"))
     two = meets.withColumn("size", size(F.col("n"))).alias("two")
     shared = F.greatest(_shared_at_least(F.col("one.n"), F.col("two.n"), percent), F.lit(1))
