@@ -29,16 +29,17 @@ def distinct_moves(moves: DataFrame) -> DataFrame:
 
 
 def movement_checks(moves: DataFrame, variants: DataFrame, locations: DataFrame,
-                    inv: DataFrame) -> DataFrame:
-    """Issues, status and validity of every distinct movement."""
+                    inv: DataFrame | None = None) -> DataFrame:
+    """Issues, status and validity of every distinct movement.
+
+    Without an inventory, outgoing moves are not held against the stock.
+    """
     m = distinct_moves(moves)
     known = variants.where(F.col("sku").isNotNull()).select("sku").distinct() \
         .withColumn("known_sku", F.lit(True))
     active = active_location_names(locations).withColumn("active_loc", F.lit(True))
-    stock = inv.where(F.col("sku").isNotNull() & F.col("location").isNotNull()).groupBy(
-        "sku", "location").agg(F.sum("on_hand").cast("bigint").alias("stock"))
-    j = (m.join(known, "sku", "left").join(active, "location", "left")
-         .join(stock, ["sku", "location"], "left"))
+    j = m.join(known, "sku", "left").join(active, "location", "left")
+    short = F.lit(False)
     typ = F.lower(F.col("move_type"))
     q = whole_or_null(F.col("qty"))
     issues = F.filter(F.array(
@@ -50,9 +51,13 @@ def movement_checks(moves: DataFrame, variants: DataFrame, locations: DataFrame,
         F.when(q.isNull(), F.lit("Cantidad no numérica")),
         F.when(q.isNotNull() & (q <= 0), F.lit("Cantidad debe ser > 0")),
     ), lambda x: x.isNotNull())
-    stock_v = F.coalesce(F.col("stock"), F.lit(0).cast("bigint"))
+    if inv is not None:
+        stock = inv.where(F.col("sku").isNotNull() & F.col("location").isNotNull()).groupBy(
+            "sku", "location").agg(F.sum("on_hand").cast("bigint").alias("stock"))
+        j = j.join(stock, ["sku", "location"], "left")
+        short = (typ == "salida") & (F.coalesce(F.col("stock"), F.lit(0).cast("bigint")) < q)
     status = (F.when(F.size(issues) > 0, F.concat(F.lit("❌ "), F.array_join(issues, " · ")))
-              .when((typ == "salida") & (stock_v < q), F.lit("⚠️ Stock insuficiente"))
+              .when(short, F.lit("⚠️ Stock insuficiente"))
               .otherwise(F.lit("✅ Válido")))
     return j.select(
         "move_id", status.alias("status"), F.array_join(issues, " | ").alias("errors"),
@@ -196,6 +201,7 @@ TRANSFER_SCHEMA = T.StructType([
     T.StructField("origin_before", T.LongType()),
     T.StructField("origin_after", T.LongType()),
     T.StructField("dest_after", T.LongType()),
+    T.StructField("turned", T.BooleanType()),
 ])
 
 
@@ -204,31 +210,34 @@ def _decide_transfers(batches):
 
     Rows arrive as Arrow batches of one partition in sorted order; only the
     balances of the current SKU are held, so memory does not grow with the
-    number of movements of a SKU.
+    number of movements of a SKU. A transfer has turned if it is accepted and
+    goes back the way of the accepted one before it between its two locations.
     """
-    current, bal = None, {}
+    current, bal, came_from = None, {}, {}
     for pdf in batches:
         out = []
         for sku, mid, typ, loc, dest, q in zip(pdf["sku"], pdf["move_id"], pdf["type"],
                                                pdf["location"], pdf["to_location"], pdf["qty"]):
             if sku != current:
-                current, bal = sku, {}
+                current, bal, came_from = sku, {}, {}
             if typ == "traslado":
                 before = bal.get(loc, 0)
-                ok = bool(q <= before)
+                ok, turned = bool(q <= before), False
                 if ok:
+                    pair = frozenset((loc, dest))
+                    turned, came_from[pair] = came_from.get(pair) == dest, loc
                     bal[loc] = before - q
                     bal[dest] = bal.get(dest, 0) + q
-                out.append((mid, ok, before, bal.get(loc, 0), bal.get(dest, 0)))
+                out.append((mid, ok, before, bal.get(loc, 0), bal.get(dest, 0), turned))
             elif typ == "salida":
                 bal[loc] = bal.get(loc, 0) - q
             else:
                 bal[loc] = bal.get(loc, 0) + q
         yield pd.DataFrame(out, columns=["move_id", "accepted", "origin_before", "origin_after",
-                                         "dest_after"])
+                                         "dest_after", "turned"])
 
 
-def apply_transfers(valid: DataFrame) -> DataFrame:
+def replay_transfers(valid: DataFrame) -> DataFrame:
     """Accept each transfer only if its origin holds enough units at that moment.
 
     Decisions depend on every earlier decision of the same SKU, so each SKU is
@@ -244,6 +253,34 @@ def apply_transfers(valid: DataFrame) -> DataFrame:
     return ordered.mapInPandas(_decide_transfers, TRANSFER_SCHEMA)
 
 
+def apply_transfers(valid: DataFrame) -> DataFrame:
+    """The decision on each transfer, with the balances before and after it."""
+    return replay_transfers(valid).drop("turned")
+
+
+def transfer_chains(valid: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Stock sent back and forth: one row per SKU and pair of locations with a transfer.
+
+    ``loc_a`` is the name that sorts first. What is left at both ends counts all
+    movements of the SKU there, not only those between the two.
+    """
+    moved = valid.where(F.col("type") == "traslado").join(
+        replayed.select("move_id", "accepted", "turned"), "move_id")
+    forth, units = F.col("location") < F.col("to_location"), F.col("qty").cast("bigint")
+    sent = lambda way: F.sum(F.when(F.col("accepted") & way, units).otherwise(0))
+    pairs = moved.groupBy("sku", F.least("location", "to_location").alias("loc_a"),
+                          F.greatest("location", "to_location").alias("loc_b")).agg(
+        F.count(F.lit(1)).alias("transfers"), F.count_if("accepted").alias("accepted"),
+        sent(forth).alias("a_to_b"), sent(~forth).alias("b_to_a"), F.count_if("turned").alias("turns"))
+    refused = replayed.where(~F.col("accepted")).select("move_id")
+    left = movement_deltas(valid.join(refused, "move_id", "left_anti")).groupBy("sku", "location").agg(
+        F.sum("delta").cast("bigint").alias("left"))
+    for end in ("a", "b"):
+        pairs = pairs.join(left.toDF("sku", f"loc_{end}", f"{end}_left"), ["sku", f"loc_{end}"], "left")
+    return pairs.select("sku", "loc_a", "loc_b", "transfers", "accepted", "a_to_b", "b_to_a", "turns",
+                        *(F.coalesce(f"{end}_left", F.lit(0).cast("bigint")).alias(f"{end}_left") for end in ("a", "b")))
+
+
 def accepted_transfers(decisions: DataFrame, valid: DataFrame) -> DataFrame:
     return decisions.where(F.col("accepted")).join(valid, "move_id").select(
         "move_id", "ts", "sku", "description", F.col("qty").cast("bigint").alias("qty"),

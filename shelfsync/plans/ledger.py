@@ -12,7 +12,7 @@ from shelfsync.session import run_dir
 from shelfsync.sources import sinks
 from shelfsync.streaming.versioned import VersionedTable
 from shelfsync.sources.tables import (LOCATIONS, MOVEMENTS, PRODUCT_FEED, PURCHASE_ORDERS,
-                                      read_table)
+                                      TRANSFER_LOG, read_table)
 
 # Search text used by the default ledger search.
 DEFAULT_SEARCH = "sock"
@@ -122,6 +122,17 @@ def latest_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return lg.latest_transfers(lg.accepted_transfers(decisions, valid))
 
 
+def movement_transfer_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SKU and pair of locations, the transfers accepted, units each way and what is left."""
+    locations = read_table(spark, folder, LOCATIONS)
+    checks = lg.movement_checks(read_table(spark, folder, TRANSFER_LOG),
+                                ingest_product_variants(spark, folder), locations)
+    out = run_dir(spark, "transfer_chains")
+    valid = sinks.write_and_read(spark, lg.valid_movements(checks, locations), f"{out}/movements")
+    replayed = sinks.write_and_read(spark, lg.replay_transfers(valid), f"{out}/decisions")
+    return lg.transfer_chains(valid, replayed)
+
+
 def adjust_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory adjustment request records (receipts and accepted transfers)."""
     from shelfsync.operators.adjustments import adjust_requests as build

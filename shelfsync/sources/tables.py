@@ -18,6 +18,7 @@ LOCATIONS = "locations"
 PURCHASE_ORDERS = "purchase_orders"
 PO_EVENTS = "po_events"
 MOVEMENTS = "movements"
+TRANSFER_LOG = "transfer_log"
 INVOICE_LINES = "invoice_lines"
 INVOICE_CELLS = "invoice_cells"
 SHIPMENTS = "shipments"
