@@ -3,7 +3,8 @@
 A sparse logistic regression over words and word pairs names the licence
 family of a paragraph, or none. Its word for it is taken only above a
 calibrated probability and if the paragraph holds most words of one of the
-family's notices. All work on documents is done by SQL functions and Spark ML.
+family's notices, its name among them. A paragraph that grants a licence
+without being confirmed so is a notice of an unknown family. All work on documents is done by SQL functions and Spark ML.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 #: Usual notices of each family; the first family stands for paragraphs that license nothing.
 NOTICES = {
     "none": ["you need a driving licence for this car", "the license plate was lost", "copyright is a matter of law",
-             "all rights reserved", "the warranty covers two years", "a fishing licence costs money", "her licence was revoked",
+             "drivers licensed under the road traffic act", "he was driving under a foreign licence", "the warranty covers two years", "a fishing licence costs money", "her licence was revoked",
              "the publisher holds the copyright", "read the license before you sign", "this licence expired in may"],
     "mit": ["released under the mit license", "licensed under the mit license", "permission is hereby granted free of charge "
             "to any person obtaining a copy of this software", "spdx license identifier mit"],
@@ -34,11 +35,27 @@ NOTICES = {
     "cc-by": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"],
     "cc-by-sa": ["licensed under cc by sa 4.0", "licensed under a creative commons attribution sharealike 4.0 license"],
     "cc-by-nc": ["licensed under cc by nc 4.0", "licensed under a creative commons attribution noncommercial 4.0 license"],
+    "cc-by-nd": ["licensed under cc by nd 4.0", "licensed under a creative commons attribution noderivatives 4.0 license"],
+    "cc-by-nc-sa": ["licensed under cc by nc sa 4.0", "licensed under a creative commons attribution noncommercial sharealike 4.0 license"],
+    "cc-by-nc-nd": ["licensed under cc by nc nd 4.0", "licensed under a creative commons attribution noncommercial noderivatives 4.0 license"],
     "public-domain": ["released into the public domain", "dedicated to the public domain under cc0 1.0"],
+    "all-rights-reserved": ["all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados"],
+    "unknown": ["licensed under the eclipse public license version 2.0", "released under the artistic license", "released under the zlib license",
+                "distributed under the boost software license version 1.0", "this work is licensed under the open font license version 1.1",
+                "permission to use copy modify and distribute this software for any purpose is hereby granted",
+                "available under the terms of the license of this package", "spdx license identifier isc"],
 }
 FAMILIES = list(NOTICES)
+#: Words that notices of any family may have; the others name the family.
+_COMMON = frozenset("a the this of is in to by under licensed released work license public version terms spdx identifier "
+                    "1.0 2.0 3 3.0 4.0".split())
+#: How a paragraph grants a licence, whatever its family.
+_GRANT = (r"(?i)licen[sc]ed\s+(?:\S+\s+){0,3}?under\b|\bunder\b.{0,80}\blicen[sc]e|spdx-licen[sc]e-identifier|^\W*licen[sc]e\s*:"
+          r"|(?:subject to|governed by|(?:terms|conditions) of|(?:compliance|accordance) with)\b.{0,80}\blicen[sc]e"
+          r"|permission\b.{0,120}\bhereby granted|redistribution and use|\blicen[sc]e\W+v(?:ersion)?\W*[0-9]")
 #: Words that every notice has at least one of; a paragraph without them needs no classifier.
-_SIGNS = r"(?i)licen[sc]|permission is hereby|redistribution and use|public domain"
+_SIGNS = (r"(?i)licen[sc]|hereby granted|permission is hereby|redistribution and use|public domain|rights\s+reserved"
+          r"|rechte\s+vorbehalten|droits\s+réservés|derechos\s+reservados")
 _FEATURES = 1 << 14
 #: Share of a notice's words that a paragraph must hold.
 _CONFIRMED = 0.7
@@ -70,8 +87,10 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per notice: ``doc_id``, ``paragraph`` (its line, from 0),
-    ``family``, ``probability`` and ``notice``. Documents without one, with
-    null texts among them, give no row; repeated rows repeat theirs.
+    ``family``, ``probability`` and ``notice``. A notice of a family that is
+    not listed has the family ``unknown``, and the probability that it is a
+    notice at all. Documents without a notice, with null texts among them,
+    give no row; repeated rows repeat theirs.
     """
     model, limit = _train(docs.sparkSession)
     lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.col("text").rlike(_SIGNS))
@@ -79,13 +98,20 @@ def find_licences(docs: DataFrame) -> DataFrame:
              .filter(F.col("notice").rlike(_SIGNS)).withColumn("terms", _terms(F.col("notice"))))
     named = model.transform(HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(lines))
 
+    def share(own: set[str]) -> Column:
+        return F.size(F.array_intersect("terms", F.array(*map(F.lit, sorted(own))))) / len(own)
+
     def held(notice: str) -> Column:
-        own = sorted(set(notice.split()))
-        return F.size(F.array_intersect("terms", F.array(*map(F.lit, own)))) / len(own)
+        own = set(notice.split())
+        return F.when(share(own - _COMMON) > 0.5, share(own)).otherwise(0.0)
 
     likeness = reduce(lambda other, k: F.when(F.col("prediction") == k, F.array_max(F.array(*map(held, NOTICES[FAMILIES[k]]))))
-                      .otherwise(other), range(1, len(FAMILIES)), F.lit(0.0))
-    return (named.withColumn("probability", F.array_max(vector_to_array("probability")))
-            .filter((F.col("prediction") > 0) & (F.col("probability") >= limit) & (likeness >= _CONFIRMED))
-            .select("doc_id", "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1).alias("family"),
-                    "probability", "notice"))
+                      .otherwise(other), range(1, len(FAMILIES) - 1), F.lit(0.0))
+    chances = vector_to_array("probability")
+    return (named.filter("prediction > 0").withColumn("best", F.array_max(chances)).withColumn("any", 1 - chances[0])
+            .withColumn("confirmed", (F.col("best") >= limit) & (likeness >= _CONFIRMED))
+            .filter(F.col("confirmed") | F.col("notice").rlike(_GRANT))
+            .select("doc_id", "paragraph",
+                    F.when(F.col("confirmed"), F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1))
+                    .otherwise(FAMILIES[-1]).alias("family"),
+                    F.when(F.col("confirmed"), F.col("best")).otherwise(F.col("any")).alias("probability"), "notice"))
