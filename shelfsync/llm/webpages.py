@@ -2,8 +2,9 @@
 
 Each element's density is its characters outside links per tag outside links.
 The element whose children have the largest sum of densities holds the main
-text. Siblings of the same kind join it if they are no sparser than the
-sparsest element on the path from it up to the body.
+text. If that is an article, its siblings of the same kind join it if they are
+no sparser than the sparsest element on the path from it up to the body. On
+other pages all elements that are no sparser join it, and headings above them.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ _NEVER_TEXT = frozenset("head nav footer aside form button select dialog menu ob
 _SIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                         "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related "
                         "replies share sharing sidebar signup social sponsor sponsored subscribe".split())
+#: Of these, what readers wrote; it may be longer than the page's own text.
+_READERS = frozenset("comment comments disqus replies".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def main_text(page: str) -> str:
@@ -100,10 +104,16 @@ def main_text(page: str) -> str:
     for i in range(n - 1, 0, -1):
         holds[parent[i]] = holds[parent[i]] or holds[i]
     inside, dropped = [t in ("article", "main") for t in tags], [False] * n
+    plain = [0 if links[i] else own[i] for i in range(n)]
+    for i in range(n - 1, 0, -1):
+        plain[parent[i]] += plain[i]
     for i in range(1, n):
         inside[i] = inside[i] or inside[parent[i]]
-        side = not holds[i] and tags[i] != "body" and not _SIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names[i]))
-        dropped[i] = (dropped[parent[i]] or side or tags[i] in _NEVER_TEXT and not holds[i]
+        words_ = _SIDE_NAMES.intersection(re.split(r"[\s_-]+", names[i])) if names[i] else ()
+        # What holds most of the page's text is a wrapper of the page, whatever its name.
+        wraps = 2 * plain[i] > plain[0] and (_READERS.isdisjoint(words_) or plain[i] == plain[0])
+        side = words_ and not holds[i] and tags[i] != "body" and not wraps
+        dropped[i] = (dropped[parent[i]] or bool(side) or tags[i] in _NEVER_TEXT and not holds[i] and not (wraps and tags[i] == "form")
                       or tags[i] == "header" and not inside[i] and not holds[i])
     chars, count, total = [0] * n, [0] * n, [0.0] * n
     density = [0.0] * n
@@ -123,18 +133,49 @@ def main_text(page: str) -> str:
     if inside[best]:
         while tags[best] not in ("article", "main"):
             best = parent[best]
-    least, up = density[best], best
+    least, up, path = density[best], best, set()
     while up and tags[up] != "body":
         up = parent[up]
         least = min(least, density[up])
+        path.add(up)
     chosen = [False] * n
-    for i in range(n):
+    if not inside[best]:
+        titles = _titles_above(parent, tags, own, path, [not dropped[i] and (i == best or i in path or density[i] >= least) for i in range(n)])
+        for i in range(n):
+            chosen[i] = not dropped[i] and (i == best or i not in path and density[i] >= least or i in titles
+                                            or i > 0 and parent[i] not in path and chosen[parent[i]])
+        for i in range(n - 1, 0, -1):  # text is kept by block
+            if chosen[i] and tags[i] not in _BLOCK:
+                chosen[parent[i]] = True
+        for i in path:
+            chosen[i] = not dropped[i]
+    for i in range(n) if inside[best] else ():
         alike = i and parent[i] == parent[best] and (tags[i], names[i]) == (tags[best], names[best]) and density[i] >= least
         chosen[i] = not dropped[i] and (i == best or bool(alike) or i > 0 and chosen[parent[i]])
     lines = (" ".join("".join(parts).split()) for node, parts in blocks if chosen[node])
     return "\n".join(line for line in lines if line)
 
 
+def _titles_above(parent: list[int], tags: list[str], own: list[int], path: set[int], kept: list[bool]) -> set[int]:
+    """Elements on the way to the main text that hold headings only and stand before something kept."""
+    n = len(tags)
+    heading = [t in _HEADINGS for t in tags]
+    for i in range(1, n):
+        heading[i] = heading[i] or heading[parent[i]]
+    text, titles = list(own), [own[i] if heading[i] else 0 for i in range(n)]
+    for i in range(n - 1, 0, -1):
+        text[parent[i]] += text[i]
+        titles[parent[i]] += titles[i]
+    found, above = set(), set()
+    for i in range(n - 1, 0, -1):
+        if parent[i] in path:
+            if kept[i]:
+                above.add(parent[i])
+            elif parent[i] in above and text[i] == titles[i] > 0:
+                found.add(i)
+    return found
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page, from its whole HTML.
 

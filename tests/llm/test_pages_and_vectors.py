@@ -66,6 +66,11 @@ def test_url_rules_and_trees(spark):
      "A & B\nFirst part.\nSecond part <i> 1 < 2."),
     ("<div id=menu><a>one</a> <a>two</a></div><div id=content><p>Long enough text of the page.</p><p>More text of the page.</p></div>"
      "<div class=comments><p>I think this is wrong, said a reader at length.</p></div>", "Long enough text of the page.\nMore text of the page."),
+    ("<body><div class=post><h1>A headline</h1><section class=intro><p>" + "An introduction of some length. " * 4 + "</p></section><div class=entry>"
+     + "<p>This is one of five paragraphs of the entry.</p>" * 5 + "</div></div><div class=links><a href=/>Home</a> or <a href=/b>back</a></div>",
+     "A headline\n" + ("An introduction of some length. " * 4).strip() + "\nThis is one of five paragraphs of the entry." * 5),
+    ("<body><div class='container no-sidebar'><p>The text of the page.</p></div></body>", "The text of the page."),
+    ("<body><form action=/><div id=content><p>The text of the page.</p></div></form></body>", "The text of the page."),
     ("<script>var a = '</p>';</script>", ""), ("", ""), (None, ""), ("just text", "just text"), ("<p", ""),
 ])
 def test_main_text(spark, page, text):
