@@ -21,8 +21,11 @@ SHARD_ROWS = 50_000
 SMALL_SHARD_ROWS = 1000
 _LEAF = 128
 _QUERIES_AT_ONCE = 2048
-#: Different vectors kept beyond the asked number, so that rounding cannot displace a tie.
+#: Directions kept beyond the asked number, so that rounding cannot displace a tie.
 _SPARE = 8
+#: Decimals to which directions are told apart, and bits for a row's number.
+_DECIMALS = 12
+_ROW_BITS = 21
 
 
 class VantageTree:
@@ -52,19 +55,17 @@ class VantageTree:
         return np.sqrt(np.maximum(2 - 2 * (a @ b), 0))
 
     def search(self, queries: np.ndarray, k: int, exactness: float) -> np.ndarray:
-        """Rows of the ``k`` nearest points found for each query; -1 where there are fewer."""
-        near = np.full((len(queries), k), np.inf)
-        rows = np.full((len(queries), k), -1)
+        """Rows of the ``k`` nearest points found for each query, the first of equally near ones; -1 where there are fewer."""
+        none = np.iinfo(np.int64).max
+        near = np.full((len(queries), k), none)  # distance from cosine 1 in the upper bits, row in the lower ones
 
         def visit(node: tuple | np.ndarray, asked: np.ndarray) -> None:
             if not len(asked):
                 return
             if isinstance(node, np.ndarray):
-                found = np.sqrt(np.maximum(2 - 2 * (queries[asked] @ self.points[node].T), 0))
-                both = np.concatenate([near[asked], found], axis=1)
-                ids = np.concatenate([rows[asked], np.broadcast_to(node, found.shape)], axis=1)
-                best = np.argpartition(both, k - 1, axis=1)[:, :k] if both.shape[1] > k else np.arange(both.shape[1])[None, :]
-                near[asked], rows[asked] = np.take_along_axis(both, best, 1), np.take_along_axis(ids, best, 1)
+                far = np.rint(np.maximum(1 - queries[asked] @ self.points[node].T, 0) * 10.0**_DECIMALS).astype(np.int64)
+                both = np.concatenate([near[asked], far << _ROW_BITS | node], axis=1)
+                near[asked] = np.partition(both, k - 1, axis=1)[:, :k]
                 return
             point, border, inner, outer = node
             if point < 0:
@@ -74,12 +75,13 @@ class VantageTree:
             gap = self._distance(queries[asked], self.points[point]) - border
             visit(inner, asked[gap < 0])
             visit(outer, asked[gap >= 0])
-            reach = exactness * near[asked].max(axis=1) + 1e-9
+            last = near[asked].max(axis=1)
+            reach = np.where(last == none, np.inf, exactness * np.sqrt(2 * ((last >> _ROW_BITS) + 1) / 10.0**_DECIMALS) + 1e-9)
             visit(inner, asked[(gap >= 0) & (gap <= reach)])
             visit(outer, asked[(gap < 0) & (-gap <= reach)])
 
         visit(self.root, np.arange(len(queries)))
-        return rows
+        return np.where(near == none, -1, near & (1 << _ROW_BITS) - 1)
 
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -88,14 +90,21 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
-    """The vectors of one shard: a tree over the distinct ones, and the ids of each."""
+    """The vectors of one shard: a tree over their distinct directions, and the ids of each."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        # Vectors of one direction become equal, so that their cosines do in every shard.
+        vectors = np.round(vectors / np.abs(vectors).max(axis=1, keepdims=True), _DECIMALS)
         order = np.lexsort((ids, *vectors.T[::-1]))
-        self.ids, sorted_ = ids[order], vectors[order]
-        new = np.append(True, (sorted_[1:] != sorted_[:-1]).any(axis=1))
-        self.first = np.append(np.flatnonzero(new), len(ids))
-        self.vectors = sorted_[new]
+        ids, vectors = ids[order], vectors[order]
+        new = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
+        once = new | np.append(True, ids[1:] != ids[:-1])
+        self.ids, vectors, new = ids[once], vectors[once], new[once]
+        first = np.flatnonzero(new)
+        # In the order of their smallest ids, which decides between equally near ones.
+        order = np.argsort(self.ids[first], kind="stable")
+        self.first, self.count = first[order], np.diff(np.append(first, len(self.ids)))[order]
+        self.vectors = vectors[self.first]
         self.tree = VantageTree(self.vectors / np.linalg.norm(self.vectors, axis=1, keepdims=True))
 
     def answer(self, ids: np.ndarray, queries: np.ndarray, k: int, exactness: float) -> tuple[np.ndarray, ...]:
@@ -104,8 +113,8 @@ class _Shard:
         query, slot = np.nonzero(found >= 0)
         row = found[query, slot]
         score = _cosines(queries[query], self.vectors[row])
-        # Of equal vectors only the smallest ids can be among the nearest; one may be the query itself.
-        copies = np.minimum(self.first[row + 1] - self.first[row], k + 1)
+        # Of one direction only the smallest ids can be among the nearest; one may be the query itself.
+        copies = np.minimum(self.count[row], k + 1)
         at = np.repeat(self.first[row] - (np.cumsum(copies) - copies), copies) + np.arange(copies.sum())
         query, score, vec = np.repeat(query, copies), np.repeat(score, copies), self.ids[at]
         other = vec != ids[query]

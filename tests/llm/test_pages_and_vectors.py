@@ -38,6 +38,17 @@ def test_neighbours_against_brute_force(spark, exactness, recall):
     assert got[0] == want[0]
 
 
+def test_repeated_rows_and_parallel_vectors_leave_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=6).tolist()) for i in range(200)]
+    rows += [(1000 - i, [x * (i + 1) for x in rows[0][1]]) for i in range(40)]  # one direction, many lengths
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want, got = exact(rows, 5), {}
+    for r in neighbours.nearest_vectors(once.union(once).union(once), once.filter("vec_id % 5 = 0"), exactness=1.0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == want
+
+
 def test_neighbours_of_few_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r)[:3] for r in neighbours.nearest_vectors(df, df.filter("vec_id = 0")).collect()] == [(0, 1, 1)]
