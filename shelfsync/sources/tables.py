@@ -23,6 +23,7 @@ INVOICE_LINES = "invoice_lines"
 INVOICE_CELLS = "invoice_cells"
 SHIPMENTS = "shipments"
 SHIPMENT_CONFIRMS = "shipment_confirms"
+UPLOAD_FILES = "upload_files"
 
 
 def table_path(folder: str, name: str) -> str:
