@@ -20,8 +20,8 @@ from shelfsync.llm import words
 from shelfsync.llm.tokens import encoder
 
 LEAF_CHARS = 512
-#: A single space between these characters always starts a token in byte-level vocabularies.
-_BORDER = re.compile(r"(?<=[A-Za-z0-9.,;]) (?=[A-Za-z0-9])")
+#: In byte-level vocabularies, a token always starts at a single space between words, and at a word after a full-width sign.
+_BORDER = re.compile(r"(?<=[^\W_]|[.,;]) (?=[^\W_])|(?<=[。、，！？])(?=[^\W_])")
 
 
 def leaf_lengths(text: str) -> list[int]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.llm import edits, jaccard, licences, neighbours, packing, personal, pieces, quality, urls, webpages
+from shelfsync.llm import (collocations, edits, jaccard, licences, neighbours, packing, patterns, personal, pieces, quality, urls,
+                           webpages, whitening)
 from shelfsync.llm.tokens import tokenizer_path
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -69,3 +70,18 @@ def find_document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all web pages."""
     return webpages.extract_main_text(_table(spark, folder, "pages"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their eight leading principal components, whitened."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def mine_document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language of the documents."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def pack_documents_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents, uncut where they fit, into few sequences of 2048 tokens."""
+    return patterns.pack_whole_documents(_table(spark, folder, "documents"), tokenizer_path())

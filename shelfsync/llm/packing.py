@@ -41,6 +41,10 @@ class _Packer:
 
     def place(self, piece: tuple) -> None:
         length = piece[2]
+        if length == self.size:  # needs no open sequence
+            self.closed.append((*piece, self.next_id, 0))
+            self.next_id += 1
+            return
         at = bisect_left(self.rooms, (length, -1))
         if at < len(self.rooms):
             room, sequence = self.rooms.pop(at)

@@ -70,6 +70,9 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
         except UnicodeEncodeError:
             if _OTHER_SCRIPT.search(text):
                 return encode(text)
-        return fast.encode_to_numpy(text, allowed_special="all")
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # over half a million white-space characters in a row exceed its stack
+            return encode(text)
 
     return encode_fast

@@ -28,8 +28,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about 1 MB of text; a longer text stands alone.
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with at most ``most`` bytes of text (1 MB); a longer text stands alone.
 
     After each batch, memory that Arrow keeps for reuse goes back to the system.
     """
@@ -38,7 +38,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(size, before + _SLICE_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(size, before + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
         pa.default_memory_pool().release_unused()
@@ -62,10 +62,13 @@ def hash_words(words: pa.Array) -> np.ndarray:
     ends = words.offsets.to_numpy() if hasattr(words, "offsets") else np.frombuffer(
         words.buffers()[1], np.int32, len(words) + 1, words.offset * 4)
     data = np.frombuffer(words.buffers()[2], np.uint8, ends[-1] - ends[0], ends[0])
+    return hash_spans(data, (ends[:-1] - ends[0]).astype(np.int64), np.diff(ends).astype(np.int64))
+
+
+def hash_spans(data: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes that begins at ``at`` and is ``left`` long."""
     data = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
-    at = (ends[:-1] - ends[0]).astype(np.int64)
-    left = np.diff(ends).astype(np.int64)
     out = left.astype(np.uint64)
     todo = slice(None)
     while len(at):
