@@ -17,6 +17,10 @@ prefixes, the first ``n - ceil(threshold * n) + 1`` shingles.
    components, the groups are expanded, and pairs that share too few shingles
    of their prefixes to reach the threshold are dropped. The rest is compared
    in full. Every pair that could link is thus compared or already connected.
+5. Hundreds of near copies just below the threshold would still pair up each
+   with each. Such a crowd is cut into blocks instead. A task holds one block,
+   compares it with what visits it, and returns only links, so rows grow with
+   documents times blocks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +44,10 @@ COMMON_SHINGLES = 1 << 17
 BROADCAST_KEYS = 1 << 21
 #: Comparisons per group before components are looked at. More of them leave fewer for later; the result is the same.
 FIRST_MEETINGS = 10
+#: Documents that share a rare shingle with more others than this are compared in blocks.
+CROWD = 64
+#: Documents of a block, and visitors that meet it at once; fewer if they are long.
+BLOCK_DOCUMENTS, _BLOCK_SHINGLES = 512, 1 << 20
 _COMMON = np.uint64(1 << 62)
 _SALTS = 64
 _COUNTED_AT_ONCE = 1 << 21
@@ -115,6 +124,61 @@ def _may_link(na: str, nb: str, shared: str, percent: int) -> Column:
             & (F.expr(shared) >= _shared_at_least(F.col(na), F.col(nb), percent)))
 
 
+def _links_between(group: pa.Table, percent: int) -> pa.Table:
+    """One link for each two components between the residents and the visitors of a block, if they have any."""
+    residents = group["resident"].combine_chunks()
+    sides = [group.filter(f).combine_chunks() for f in (residents, pc.invert(residents))]
+    flat = [pc.list_flatten(t["shingles"]).to_numpy() for t in sides]
+    sizes = [pc.list_value_length(t["shingles"]).to_numpy() for t in sides]
+    owner = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    shared = np.intersect1d(*flat)
+    at = [np.searchsorted(shared, x) for x in flat]
+    both = np.zeros((len(sizes[0]), len(sizes[1])), np.float32)
+    for start in range(0, len(shared), 4096):
+        parts = []
+        for k in (0, 1):
+            near = np.flatnonzero((at[k] >= start) & (at[k] < min(start + 4096, len(shared))))
+            near = near[shared[at[k][near]] == flat[k][near]]
+            parts.append(np.zeros((len(sizes[k]), 4096), np.float32))
+            parts[k][owner[k][near], at[k][near] - start] = 1
+        both += parts[0] @ parts[1].T
+    either = sizes[0][:, None] + sizes[1][None, :] - both
+    a, b = np.nonzero(100 * both.astype(np.float64) >= percent * either)
+    roots = np.stack([sides[0]["root"].to_numpy()[a], sides[1]["root"].to_numpy()[b]])
+    one = np.unique(roots, axis=1, return_index=True)[1] if len(a) else np.zeros(0, np.int64)
+    one = one[roots[0, one] != roots[1, one]]
+    return pa.table({"a": sides[0]["whole"].take(pa.array(a[one])), "b": sides[1]["whole"].take(pa.array(b[one]))})
+
+
+def _crowd_visits(meets: DataFrame) -> DataFrame:
+    """Which documents meet in which block, as resident or visitor: ``block``, ``turn``, ``resident``, ``whole``, ``root``.
+
+    ``meets`` has a row per document and shingle, and the ``crowd`` that the
+    document belongs to, if any. Crowds that share a shingle visit each other,
+    and single documents visit the crowds that they share one with.
+    """
+    near = lambda a, b: F.abs(F.col(a) - F.col(b)) <= 3  # beyond that, sizes differ too much
+    member = meets.select("whole", "crowd", "root", "band").distinct()
+    crowds = member.filter("crowd is not null")
+    room = F.greatest(F.least(F.lit(BLOCK_DOCUMENTS), F.floor(_BLOCK_SHINGLES / F.exp((F.col("band") + 1) / 10))), F.lit(1))
+    cells = (crowds.groupBy("crowd", "band").agg(F.count("*").alias("k")).withColumn("blocks", F.ceil(F.col("k") / room)))
+    block = F.struct("crowd", "band", F.pmod(F.xxhash64("whole"), F.col("blocks")).alias("number"))
+    residents = crowds.join(cells, ["crowd", "band"]).select("whole", "root", "crowd", "band", block.alias("home"))
+    target = cells.select(F.col("crowd").alias("host"), F.col("band").alias("host_band"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("number"))
+    at = meets.filter("crowd is not null").select("shingle", F.col("crowd").alias("host")).distinct()
+    pairs = (at.join(at.select("shingle", F.col("host").alias("crowd")), "shingle").filter("crowd <= host").select("crowd", "host").distinct())
+    guests = residents.join(pairs, "crowd").select("whole", "root", "band", "host", "home")
+    single = meets.filter("crowd is null").join(at, "shingle").select("whole", "root", "band", "host", F.lit(None).cast("struct<crowd:long,band:long,number:long>").alias("home"))
+    visits = (guests.union(single.distinct()).join(target, "host").filter(near("band", "host_band"))
+              .withColumn("block", F.struct(F.col("host").alias("crowd"), F.col("host_band").alias("band"), "number"))
+              .filter("home is null or home.crowd <> host or home <= block").select("block", "whole", "root"))
+    turns = visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("turns"))
+    visits = visits.join(turns, "block").select("block", F.pmod(F.xxhash64("whole", F.lit(1)), F.col("turns")).alias("turn"), F.lit(False).alias("resident"), "whole", "root")
+    hosts = (residents.select(F.col("home").alias("block"), "whole", "root").join(turns, "block")
+             .select("block", F.explode(F.expr("sequence(0L, turns - 1)")).alias("turn"), F.lit(True).alias("resident"), "whole", "root"))
+    return visits.union(hosts)
+
+
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents that reach each other over links of at least ``percent`` per cent similarity.
 
@@ -207,13 +271,17 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
                     .join(head.select(F.col("grp").alias("other"), F.col("whole").alias("b")), "other").select("a", "b")
                     .union(classes.filter("whole <> head").select("whole", "head")))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those pairs ``a``, ``b`` of classes whose sets are similar enough."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct().checkpoint()
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """The shingles of these classes (``whole``)."""
+        wanted = wanted.distinct().checkpoint()
         if wanted.count() <= BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
-        full = (docs.select("text").mapInArrow(sets, "whole long, shingles array<long>")
+        return (docs.select("text").mapInArrow(sets, "whole long, shingles array<long>")
                 .join(wanted, "whole", "left_semi").dropDuplicates(["whole"]))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those pairs ``a``, ``b`` of classes whose sets are similar enough."""
+        full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("whole")))
         both = F.size(F.array_intersect("sa", "sb"))
         return (pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b")
                 .select("a", "b", both.alias("both"), F.size("sa").alias("na"), F.size("sb").alias("nb"))
@@ -237,9 +305,14 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     # If two must share b of the h shingles they bring, the rarest shared one is among the first h - b + 1 of each. b depends on both sizes.
     step = F.row_number().over(Window.partitionBy("whole").orderBy(F.expr("shingle < 0"), "k", "shingle"))
     mine = F.sum(F.when(F.col("shingle") >= 0, 1).otherwise(0)).over(Window.partitionBy("whole"))
+    # A document belongs to the crowd of the shingle that most others share with it.
+    most = F.max(F.struct("k", "shingle")).over(Window.partitionBy("whole"))
     meets = saved(meets.join(held_by.filter("least < most"), "shingle")
                   .select("shingle", "whole", "n", "part", "k", "sizes", F.expr("part < most").alias("asks"))
-                  .withColumn("step", F.when(F.col("shingle") >= 0, step - mine - 1)).drop("k"), "meetings")
+                  .withColumn("step", F.when(F.col("shingle") >= 0, step - mine - 1))
+                  .withColumn("most", most).withColumn("crowd", F.when(F.col("most.k") > CROWD, F.col("most.shingle"))).drop("k", "most"), "meetings")
+    crowded = _crowd_visits(meets.select("whole", "shingle", "crowd", "part.root", size(F.col("n")).alias("band"))).checkpoint()
+    meets = meets.filter("crowd is null")
     edge = lambda more: F.least(F.greatest(F.exp((F.col("size") + more) / 10), F.col("n") * percent / 100), F.col("n") * 100 / percent)
     least = F.least(*(_shared_at_least(F.col("n"), edge(more), percent) for more in (0, 1))) - 2
     reach = F.sequence(size(F.col("n") * percent / 100), size(F.col("n") * 100 / percent))
@@ -251,7 +324,11 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = may_link(one.join(two, F.expr("one.shingle = two.shingle and one.size = two.size and one.part < two.part")
                              & (F.expr("one.shingle < 0") | (F.greatest("one.step", "two.step") <= -shared)))
                     .select(F.col("one.whole").alias("a"), F.col("two.whole").alias("b")).distinct())
-    links = links.union(linked(rest)).checkpoint()
+    links = links.union(linked(rest))
+    if not crowded.isEmpty():
+        links = links.union(crowded.join(full_sets(crowded.select("whole")), "whole").groupBy("block", "turn")
+                            .applyInArrow(lambda group: _links_between(group, percent), "a long, b long"))
+    links = links.checkpoint()
     roots = connected_components(links)
 
     known = rows.filter("n > 0").groupBy("whole").agg(F.min("doc_id").alias("doc_id"))
