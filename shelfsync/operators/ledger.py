@@ -4,20 +4,18 @@ Movements are validated against the catalogue (known SKU), the location
 dimension (active location) and their own fields; valid movements become
 signed deltas per (sku, location). Transfers that must not overdraw their
 origin are decided in time order per SKU, the one step that is inherently
-sequential; it streams sorted rows of each partition through one pandas
-function.
+sequential (see ``replay``).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfsync.functions.labels import stock_tier
 from shelfsync.functions.numbers import whole_or_null
 from shelfsync.operators.catalog import active_location_names
+from shelfsync.operators.replay import replay_transfers
 
 MOVE_TYPES = ("entrada", "salida", "traslado", "recepcion")
 IN_TYPES = ("entrada", "recepcion")
@@ -195,64 +193,6 @@ def stock_alerts(table: DataFrame, pos: DataFrame, receipt_status: DataFrame) ->
 
 # ------------------------------------------------------------------- transfers
 
-TRANSFER_SCHEMA = T.StructType([
-    T.StructField("move_id", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("origin_before", T.LongType()),
-    T.StructField("origin_after", T.LongType()),
-    T.StructField("dest_after", T.LongType()),
-    T.StructField("turned", T.BooleanType()),
-])
-
-
-def _decide_transfers(batches):
-    """Replay valid movements sorted by (sku, ts, move_id) with running balances.
-
-    Rows arrive as Arrow batches of one partition in sorted order; only the
-    balances of the current SKU are held, so memory does not grow with the
-    number of movements of a SKU. A transfer has turned if it is accepted and
-    goes back the way of the accepted one before it between its two locations.
-    """
-    current, bal, came_from = None, {}, {}
-    for pdf in batches:
-        out = []
-        for sku, mid, typ, loc, dest, q in zip(pdf["sku"], pdf["move_id"], pdf["type"],
-                                               pdf["location"], pdf["to_location"], pdf["qty"]):
-            if sku != current:
-                current, bal, came_from = sku, {}, {}
-            if typ == "traslado":
-                before = bal.get(loc, 0)
-                ok, turned = bool(q <= before), False
-                if ok:
-                    pair = frozenset((loc, dest))
-                    turned, came_from[pair] = came_from.get(pair) == dest, loc
-                    bal[loc] = before - q
-                    bal[dest] = bal.get(dest, 0) + q
-                out.append((mid, ok, before, bal.get(loc, 0), bal.get(dest, 0), turned))
-            elif typ == "salida":
-                bal[loc] = bal.get(loc, 0) - q
-            else:
-                bal[loc] = bal.get(loc, 0) + q
-        yield pd.DataFrame(out, columns=["move_id", "accepted", "origin_before", "origin_after",
-                                         "dest_after", "turned"])
-
-
-def replay_transfers(valid: DataFrame) -> DataFrame:
-    """Accept each transfer only if its origin holds enough units at that moment.
-
-    Decisions depend on every earlier decision of the same SKU, so each SKU is
-    replayed in order: rows are hash-partitioned by SKU, sorted by
-    (sku, ts, move_id) inside each partition and streamed through one Python
-    function per partition. Only SKUs that have a transfer and only the
-    columns the replay needs are shipped.
-    """
-    with_transfer = valid.where(F.col("type") == "traslado").select("sku").distinct()
-    rows = valid.join(with_transfer, "sku", "left_semi").select(
-        "sku", "move_id", "ts", "type", "location", "to_location", "qty")
-    ordered = rows.repartition("sku").sortWithinPartitions("sku", "ts", "move_id")
-    return ordered.mapInPandas(_decide_transfers, TRANSFER_SCHEMA)
-
-
 def apply_transfers(valid: DataFrame) -> DataFrame:
     """The decision on each transfer, with the balances before and after it."""
     return replay_transfers(valid).drop("turned")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.operators import catalog, ledger as lg
 from shelfsync.operators import purchasing as po
+from shelfsync.operators.replay import replay_transfers
 from shelfsync.plans.reconciliation import inventory
 from shelfsync.session import run_dir
 from shelfsync.sources import sinks
@@ -129,7 +130,7 @@ def movement_transfer_chains(spark: SparkSession, folder: str) -> DataFrame:
                                 ingest_product_variants(spark, folder), locations)
     out = run_dir(spark, "transfer_chains")
     valid = sinks.write_and_read(spark, lg.valid_movements(checks, locations), f"{out}/movements")
-    replayed = sinks.write_and_read(spark, lg.replay_transfers(valid), f"{out}/decisions")
+    replayed = sinks.write_and_read(spark, replay_transfers(valid), f"{out}/decisions")
     return lg.transfer_chains(valid, replayed)
 
 

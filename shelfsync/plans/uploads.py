@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsync.session import run_dir
 from shelfsync.sources import sinks
 from shelfsync.sources.exports import canonical_inventory, canonical_warehouse
+from shelfsync.sources.files import sheet_items
+from shelfsync.sources.sheets import sheet_rows
 from shelfsync.sources.tables import UPLOAD_FILES, read_table
-from shelfsync.sources.uploads import INVENTORY, WAREHOUSE, read_uploads
+from shelfsync.sources.uploads import INVENTORY, INVOICE, WAREHOUSE, read_uploads
 
 
 def load_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,5 +46,31 @@ def load_uploads(spark: SparkSession, uploads: DataFrame, out: str) -> DataFrame
                         F.when(F.col("reason").isNull(), "loaded").otherwise("rejected").alias("status"))
 
 
+def import_uploaded_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines of all uploaded invoice sheets, which become draft purchase orders."""
+    return import_invoices(spark, read_table(spark, folder, UPLOAD_FILES), run_dir(spark, "invoices"))
+
+
+def import_invoices(spark: SparkSession, uploads: DataFrame, out: str) -> DataFrame:
+    """The same for a table of uploads.
+
+    Writes ``drafts``, one purchase order per file with its lines, and
+    ``without_items``, the files that give none, below ``out``. Returns one row
+    per item: ``file_id``, ``item_pos``, ``sku``, ``description`` and ``qty``.
+    """
+    files = uploads.where(F.col("kind") == INVOICE).withColumn("file_id", F.col("file_id").cast("bigint"))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    rows = sinks.write_and_read(spark, sheet_rows(files.select(F.col("file_id").cast("string").alias("file"), "content")
+                                                  .repartition(tasks, "file")), f"{out}/rows")
+    place = F.row_number().over(Window.partitionBy("file").orderBy("row"))
+    items = sinks.write_and_read(spark, sheet_items(rows).select(
+        F.col("file").cast("bigint").alias("file_id"), place.alias("item_pos"), "sku", "description", "qty"), f"{out}/items")
+    lines = items.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("item_pos", "sku", "description", "qty"))).alias("lines"))
+    described = files.select("file_id", "file_name", "uploaded_at")
+    sinks.write_table(described.join(lines, "file_id").withColumn("status", F.lit("Draft")), f"{out}/drafts")
+    sinks.write_table(described.join(lines, "file_id", "left_anti"), f"{out}/without_items")
+    return items
+
+
 def _after_key(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c != "source_row"]

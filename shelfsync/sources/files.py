@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.numbers import invoice_qty
 from shelfsync.functions.text import JUNK_SKUS, strip_ws
 from shelfsync.operators.invoices import DESC_KEYWORDS, QTY_KEYWORDS, SKU_KEYWORDS
-
-UTF8, CP1252, LATIN1 = "utf-8", "windows-1252", "latin-1"
+from shelfsync.sources.sheets import CP1252, LATIN1, UTF8, read_sheets
 
 # Bytes 0x80-0x9F: ISO-8859-1 reads them as C1 controls, windows-1252 as
 # printable characters. The mapping comes from Python's own codecs; the five
@@ -91,26 +90,6 @@ WAREHOUSE_HEADER_SYNONYMS = {
 }
 
 
-#: Columns that a sheet may have. Rows keep their own width up to this.
-SHEET_COLUMNS = 256
-
-
-def read_sheets(spark: SparkSession, paths, encoding: str = "UTF-8") -> DataFrame:
-    """Rows of CSV sheets: ``file``, ``_row`` (increasing within a file) and ``cells``.
-
-    Each row has as many cells as its last filled one, whatever the first line
-    of the file looks like.
-    """
-    names = [f"c{i}" for i in range(SHEET_COLUMNS)]
-    raw = (spark.read.schema(", ".join(f"{c} string" for c in names)).option("encoding", encoding)
-           .option("recursiveFileLookup", True).csv(paths))
-    cells = F.array(*names)
-    width = F.greatest(*[F.when(F.col(c).isNotNull(), i + 1).otherwise(0) for i, c in enumerate(names)])
-    return raw.select(F.col("_metadata.file_path").alias("file"),
-                      F.monotonically_increasing_id().alias("_row"),
-                      F.slice(cells, 1, width).alias("cells"))
-
-
 def warehouse_headers(rows: DataFrame) -> DataFrame:
     """Header row of each sheet: ``file``, ``head_row`` and ``places`` (canonical column -> cell number).
 
@@ -133,8 +112,8 @@ def warehouse_headers(rows: DataFrame) -> DataFrame:
 def discover_warehouse_header(rows: DataFrame) -> DataFrame:
     """Warehouse rows below each sheet's header, columns mapped by synonyms.
 
-    Returns the raw warehouse layout (``source_row`` plus the canonical text
-    columns) ready for ``canonical_warehouse``; a sheet without an SKU or a
+    Returns the raw warehouse layout (``source_row``, a file and a row in it,
+    plus the canonical text columns) ready for ``canonical_warehouse``; a sheet without an SKU or a
     stock column is refused.
     """
     heads = warehouse_headers(rows)
@@ -142,7 +121,7 @@ def discover_warehouse_header(rows: DataFrame) -> DataFrame:
     if refused:
         raise ValueError(f"warehouse sheet {refused['file']}: no header with an SKU and a stock column")
     data = rows.join(heads, "file").where(F.col("_row") > F.col("head_row"))
-    return data.select(F.col("_row").alias("source_row"), *[
+    return data.select(F.struct("file", "_row").alias("source_row"), *[
         F.when(F.map_contains_key("places", t), F.try_element_at("cells", F.try_element_at("places", F.lit(t))))
         .otherwise(F.lit(None if t == "upc" else "")).alias(t) for t in WAREHOUSE_HEADER_SYNONYMS])
 
@@ -161,13 +140,17 @@ def _first_header(headers: Column, keywords) -> Column:
 
 
 def sheet_items_from_files(spark: SparkSession, paths) -> DataFrame:
-    """Invoice spreadsheet items from many CSV files, each with its own header.
+    """Invoice spreadsheet items from many CSV files, each with its own header."""
+    return sheet_items(read_sheets(spark, paths))
+
+
+def sheet_items(rows: DataFrame) -> DataFrame:
+    """Invoice items in rows of sheets (``file``, ``_row``, ``cells``).
 
     Each file's first row is its header; SKU, description and quantity
     columns are the first columns (in column order) whose header contains a
     keyword. Rows with a junk SKU are dropped.
     """
-    rows = read_sheets(spark, paths)
     heads = rows.groupBy("file").agg(F.min_by(F.struct("_row", "cells"), "_row").alias("h"))
     cols = heads.select("file", F.col("h._row").alias("head_row"),
                         _first_header(F.col("h.cells"), SKU_KEYWORDS).alias("si"),

@@ -6,18 +6,16 @@ cells may hold line breaks and the header may stand below a title block.
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.sources.files import CP1252, LATIN1, UTF8, WAREHOUSE_HEADER_SYNONYMS
+from shelfsync.sources.files import WAREHOUSE_HEADER_SYNONYMS
+from shelfsync.sources.sheets import csv_rows, decode
 
-INVENTORY, WAREHOUSE = "inventory", "warehouse"
+INVENTORY, WAREHOUSE, INVOICE = "inventory", "warehouse", "invoice"
 
 _OPTIONS = {f"option{k}_{part}": [f"option{k} {part}"] for k in (1, 2, 3) for part in ("name", "value")}
 _SKU = WAREHOUSE_HEADER_SYNONYMS["sku"]
@@ -36,16 +34,6 @@ _SCHEMA = pa.schema([("file_id", pa.int64()), ("kind", pa.string()), ("store", p
 _ROWS_AT_ONCE = 10_000
 
 
-def decode(content: bytes) -> tuple[str, str]:
-    """The text of a file, and the first character set that reads all of its bytes."""
-    for charset in (UTF8, CP1252):
-        try:
-            return content.decode(charset), charset
-        except UnicodeDecodeError:
-            pass
-    return content.decode(LATIN1), LATIN1
-
-
 def _places(header: list[str], kind: str) -> dict[str, int]:
     """The cell of each known column."""
     names = [h.strip().lower() for h in header]
@@ -55,8 +43,7 @@ def _places(header: list[str], kind: str) -> dict[str, int]:
 
 def parse(text: str, kind: str) -> tuple[str | None, Iterator[dict[str, str | None]]]:
     """Why a file cannot be loaded, if so, and its rows below the header."""
-    csv.field_size_limit(sys.maxsize)
-    rows = (r for r in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if r)
+    rows = csv_rows(text)
     header = next((r for r in rows if sum(bool(c.strip()) for c in r) >= 3), None)
     if header is None:
         return "no header", iter(())

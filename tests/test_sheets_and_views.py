@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from shelfsync.operators import ledger, purchasing, shipping, stock_views
+from shelfsync.operators import invoices, ledger, purchasing, shipping, stock_views
 from shelfsync.sources import files
 
 
@@ -35,6 +35,19 @@ def test_invoice_sheets_of_mixed_widths(spark, tmp_path):
     assert got == {("FM.1", "Helmet", 3), ("Z9", "", 1), ("Z8", "", 1)}
 
 
+def test_cells_of_sheets_keep_line_breaks_and_any_width(spark, tmp_path):
+    write(tmp_path, "a.csv", "Ref,Name,Qty," + ",".join(f"c{i}" for i in range(400)) + ",Total", 'A.1,"Red', 'helmet",5' + "," * 400 + ",9")
+    assert [tuple(r)[2:] for r in files.sheet_items_from_files(spark, str(tmp_path)).collect()] == [("A.1", "Red\nhelmet", 5)]
+    assert {len(r.cells) for r in files.read_sheets(spark, str(tmp_path)).collect()} == {404}
+
+
+def test_order_number_may_follow_on_the_next_line(spark):
+    lines = [(1, 1, 0, "Customer PO No:"), (1, 1, 1, "  "), (1, 1, 2, " AB-12 x"), (2, 1, 0, "Customer PO No. : Z_9"), (2, 1, 1, "Customer PO No 7"),
+             (3, 1, 0, "Customer PO No"), (4, 1, 0, "Customer PO No:"), (4, 2, 0, "INV/AX/77"), (5, 1, 0, "Customer PO No#"), (5, 1, 1, "Q1")]
+    got = invoices.invoice_header_fields(spark.createDataFrame(lines, "doc_id long, page int, line_no int, text string")).collect()
+    assert {r.doc_id: r.po_number for r in got} == {1: "AB-12", 2: "Z_9", 3: "", 4: "INV/AX/77", 5: ""}
+
+
 def test_title_search_ignores_case_of_accented_letters(spark):
     df = spark.createDataFrame([("Édition",), ("Other",)], "title string")
     assert [r.title for r in stock_views.title_search(df, "édition").collect()] == ["Édition"]
@@ -73,7 +86,6 @@ def test_supplier_scorecard(spark):
 
 
 def test_brand_on_the_next_filled_line_of_a_long_invoice(spark):
-    from shelfsync.operators import invoices
     lines = [(1, 1, 0, "Banking Info:"), (1, 1, 1, " "), (1, 1, 2, "Acme Sports GmbH, Berlin")]
     filler = spark.range(100_000).selectExpr("1L as doc_id", "2 as page", "cast(id as int) as line_no", "'filler' as text")
     df = spark.createDataFrame(lines, "doc_id long, page int, line_no int, text string").union(filler)

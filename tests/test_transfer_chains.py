@@ -6,7 +6,10 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import pytest
+
 from shelfsync.operators import ledger
+from shelfsync.operators.replay import replay_transfers
 from shelfsync.plans import ledger as jobs
 
 MOVES = ("move_id long, ts timestamp, sku string, description string, qty long, type string, "
@@ -43,14 +46,31 @@ def test_chains_follow_the_replay(spark):
                       rnd.randrange(1, 9), kind, loc, dest if kind == "traslado" else None, None))
     rnd.shuffle(moves)
     valid = spark.createDataFrame(moves, MOVES)
-    got = [tuple(r) for r in ledger.transfer_chains(valid, ledger.replay_transfers(valid)).collect()]
+    got = [tuple(r) for r in ledger.transfer_chains(valid, replay_transfers(valid)).collect()]
     assert len(got) == len(set(got)) and set(got) == chains(moves)
 
 
+@pytest.mark.parametrize("slice_moves", [150, 400])
+def test_a_replay_in_slices_decides_like_one_in_order(spark, slice_moves):
+    rnd = random.Random(slice_moves)
+    moves = []
+    for i in range(1500):
+        loc, dest = rnd.sample(["Online", "SLG", 'a "b"'][:2 + (i > 900)], 2)
+        kind = rnd.choice(["entrada", "salida"] + ["traslado"] * 9) if i else "entrada"
+        moves.append((i, datetime(2025, 5, 1) + timedelta(minutes=i // 2 * 7), rnd.choice("PPPPPQR"), None, rnd.choice([1, 3, 8, 40]),
+                      kind, loc, dest if kind == "traslado" else None, None))
+    valid = spark.createDataFrame(moves, MOVES)
+    decided = replay_transfers(valid, slice_moves).cache()
+    split, whole = ([tuple(r) for r in d.orderBy("move_id").collect()] for d in (decided, replay_transfers(valid)))
+    assert split == whole and len(split) == sum(m[5] == "traslado" for m in moves)
+    assert {r[1] for r in split} == {True, False}
+    assert {tuple(r) for r in ledger.transfer_chains(valid, decided).collect()} == chains(moves)
+
+
 def test_refused_transfers_still_make_a_row(spark):
     valid = spark.createDataFrame(
         [(1, datetime(2025, 5, 1), "P", None, 4, "traslado", "SLG", "Online", None)], MOVES)
-    assert [tuple(r) for r in ledger.transfer_chains(valid, ledger.replay_transfers(valid)).collect()] == [
+    assert [tuple(r) for r in ledger.transfer_chains(valid, replay_transfers(valid)).collect()] == [
         ("P", "Online", "SLG", 1, 0, 0, 0, 0, 0, 0)]
 
 
