@@ -14,6 +14,7 @@ from shelfsync.operators import stock_views as sv
 from shelfsync.plans.reconciliation import checked_inventory, inventory, warehouse
 from shelfsync.session import run_dir
 from shelfsync.sources.exports import canonical_orders
+from shelfsync.sources import sinks
 from shelfsync.sources.tables import (ORDER_LINES, STOCK_EXPORT, STOCK_SNAPSHOTS, WAREHOUSE_MASTER,
                                       read_table)
 from shelfsync.streaming.versioned import VersionedTable
@@ -21,6 +22,9 @@ from shelfsync.streaming.versioned import VersionedTable
 # Pattern used by the default title search.
 DEFAULT_TITLE_PATTERN = "jersey|bib"
 
+#: What a stock figure belongs to.
+STOCK_KEY = ["store", "sku_norm", "location"]
+
 
 def inventory_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw store SKU: first title and variant, totals, on-hand by location."""
@@ -75,19 +79,31 @@ def drop_blank_option_columns(spark: SparkSession, folder: str, title: str | Non
     return sv.drop_blank_option_columns(variant_detail(spark, folder, title, location, store))
 
 
+def _add_exports(spark: SparkSession, base: str, inv: DataFrame) -> DataFrame:
+    """Add the figures of store exports, kept per file, to those loaded before; returns all figures of the keys that they name.
+
+    A file that is loaded again gives the same figures.
+    """
+    figures = sinks.write_and_read(spark, sv.export_figures(inv), f"{run_dir(spark, 'exports')}/figures")
+    of_file = [*STOCK_KEY, "exported_at", "export_file"]
+
+    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else new.unionByName(old.join(new.select(*of_file), of_file, "left_anti"))
+
+    loaded = VersionedTable(spark, f"{base}/exports").update(figures, STOCK_KEY, combine)
+    return loaded.join(figures.select(*STOCK_KEY).distinct(), STOCK_KEY, "left_semi")
+
+
 def upsert_current_stock(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Merge the store exports into the current-stock table (latest export per key).
 
     ``table`` is the folder of the current-stock table; when absent a new
-    table is started below the shared folder. Each merge writes a new
-    version folder and returns it, so a rerun or restart reads a complete
-    earlier version and reaches the same table.
+    table is started below the shared folder. It also holds the figures of
+    every file, since files exported at the same time add up. Only keys in the
+    exports are computed anew, and a repeated run changes nothing.
     """
-    current = VersionedTable(spark, table or run_dir(spark, "current_stock"))
-    done = current.versions()
-    merged = sv.merge_current_stock(current.latest(), inventory(spark, folder))
-    current.write(merged, done[-1] + 1 if done else 0)
-    return current.latest()
+    base = table or run_dir(spark, "current_stock")
+    return VersionedTable(spark, base).merge(sv.current_stock_rows(_add_exports(spark, base, inventory(spark, folder))), STOCK_KEY)
 
 
 def stock_export_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -95,19 +111,14 @@ def stock_export_history(spark: SparkSession, folder: str, table: str | None = N
 
     ``table`` holds the figures of every export loaded so far, the history
     made from them and the current stock. Files may arrive in any order, and
-    loading one again changes nothing.
+    loading one again changes nothing. Only keys in the exports are computed anew.
     """
     base = table or run_dir(spark, "stock_history")
-    figures = sv.export_figures(checked_inventory(read_table(spark, folder, STOCK_SNAPSHOTS)))
-    loaded = VersionedTable(spark, f"{base}/exports").merge(
-        figures, ["store", "sku_norm", "location", "exported_at", "export_file"])
-    versions = VersionedTable(spark, f"{base}/history")
-    versions.write(sv.stock_versions(loaded), len(versions.versions()))
-    history = versions.latest()
-    current = VersionedTable(spark, f"{base}/current_stock")
-    current.write(history.where("valid_to is null").select(
-        "store", "sku_norm", "location", *sv.STOCK_COLUMNS, F.col("last_seen").alias("exported_at")),
-        len(current.versions()))
+    changed = _add_exports(spark, base, checked_inventory(read_table(spark, folder, STOCK_SNAPSHOTS)))
+    versions = sinks.write_and_read(spark, sv.stock_versions(changed), f"{run_dir(spark, 'stock_versions')}/versions")
+    history = VersionedTable(spark, f"{base}/history").merge(versions, STOCK_KEY)
+    VersionedTable(spark, f"{base}/current_stock").merge(versions.where("valid_to is null").select(
+        *STOCK_KEY, *sv.STOCK_COLUMNS, F.col("last_seen").alias("exported_at")), STOCK_KEY)
     return history
 
 

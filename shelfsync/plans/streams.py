@@ -4,6 +4,9 @@ The source table is read with ``readStream`` (Parquet file source, a bounded
 number of files per micro-batch) and processed with ``availableNow`` so the
 call returns once everything that has arrived is applied; in production the
 same jobs run with a processing-time trigger over a landing folder.
+
+``out`` holds a job's tables and progress. A stopped job that gets the same
+folder again goes on where it was; without it, a job begins anew.
 """
 
 from __future__ import annotations
@@ -40,9 +43,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
         .isDirectory()
 
 
-def stream_movements_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def stream_movements_to_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ledger kept current from the movement log read as a stream."""
-    out = run_dir(spark, "stream_ledger")
+    out = out or run_dir(spark, "stream_ledger")
     src = read_stream(spark, table_path(folder, MOVEMENTS))
     jobs.movements_to_ledger(
         src, catalog.product_variants(read_table(spark, folder, PRODUCT_FEED)),
@@ -50,24 +53,24 @@ def stream_movements_to_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ledger_from_stream(spark, out)
 
 
-def stream_order_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_lines_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Order headers (each order once) kept current from streamed order lines."""
-    out = run_dir(spark, "stream_orders")
+    out = out or run_dir(spark, "stream_orders")
     jobs.order_lines_to_headers(read_stream(spark, table_path(folder, ORDER_LINES)), out).wait()
     return jobs.headers_from_stream(spark, out)
 
 
-def stream_po_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_po_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Current purchase-order status kept from streamed status ticks."""
-    out = run_dir(spark, "stream_po_status")
+    out = out or run_dir(spark, "stream_po_status")
     pos = read_table(spark, folder, PURCHASE_ORDERS)
     jobs.po_status_stream(read_stream(spark, table_path(folder, PO_EVENTS)), pos, out).wait()
     return jobs.status_from_stream(spark, pos, out)
 
 
-def stream_shipment_confirms(spark: SparkSession, folder: str) -> DataFrame:
+def stream_shipment_confirms(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Shipping orders kept current from streamed carrier confirmations."""
-    out = run_dir(spark, "stream_confirms")
+    out = out or run_dir(spark, "stream_confirms")
     ships = read_table(spark, folder, SHIPMENTS)
     jobs.shipment_confirms_stream(
         read_stream(spark, table_path(folder, SHIPMENT_CONFIRMS)), ships, out).wait()

@@ -44,6 +44,10 @@ def _start(stream: DataFrame, fn, out: str, available_now: bool = True) -> Strea
     return StreamRun(w.start(), out)
 
 
+def _with(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    return new if old is None else old.unionByName(new)
+
+
 # ------------------------------------------------------------ movements ledger
 
 def movements_to_ledger(stream: DataFrame, variants: DataFrame, locations: DataFrame,
@@ -62,16 +66,12 @@ def movements_to_ledger(stream: DataFrame, variants: DataFrame, locations: DataF
         delta = lg.movement_deltas(valid).groupBy("sku", "location").agg(
             F.sum("delta").cast("bigint").alias("on_hand"),
             F.count(F.lit(1)).cast("bigint").alias("moves"))
-        prev = levels.state_before(batch_id)
-        merged = delta if prev is None else prev.unionByName(delta)
-        levels.write(merged.groupBy("sku", "location").agg(
+        levels.update(delta, ["sku"], lambda old, new: _with(old, new).groupBy("sku", "location").agg(
             F.sum("on_hand").cast("bigint").alias("on_hand"),
             F.sum("moves").cast("bigint").alias("moves")), batch_id)
         d = valid.where(F.col("description").isNotNull()).select(
             "sku", F.struct("ts", "move_id", "description").alias("d"))
-        prev_d = descs.state_before(batch_id)
-        merged_d = d if prev_d is None else prev_d.unionByName(d)
-        descs.write(merged_d.groupBy("sku").agg(F.max("d").alias("d")), batch_id)
+        descs.update(d, ["sku"], lambda old, new: _with(old, new).groupBy("sku").agg(F.max("d").alias("d")), batch_id)
         checks.unpersist()
         valid.unpersist()
 
@@ -95,22 +95,18 @@ def order_lines_to_headers(stream: DataFrame, out: str, available_now: bool = Tr
     """Append canonical lines of every batch and each order's header exactly once."""
     spark = stream.sparkSession
     lines = AppendLog(spark, f"{out}/order_lines")
-    headers = AppendLog(spark, f"{out}/order_headers")
+    headers = VersionedTable(spark, f"{out}/order_headers")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         canon = canonical_orders(batch)
         lines.append(canon, batch_id)
-        h = ords.order_headers_first(canon)
-        known = headers.before(batch_id)
-        if known is not None:
-            h = h.join(known.select("order_id"), "order_id", "left_anti")
-        headers.append(h, batch_id)
+        headers.merge(ords.order_headers_first(canon), ["order_id"], replace=False, batch_id=batch_id)
 
     return _start(stream, apply, out, available_now)
 
 
 def headers_from_stream(spark: SparkSession, out: str) -> DataFrame:
-    h = AppendLog(spark, f"{out}/order_headers").all()
+    h = VersionedTable(spark, f"{out}/order_headers").latest()
     cols = list(ords.HEADER_COLUMNS)
     return h.select(*cols) if h is not None else spark.createDataFrame([], _HEADER_SCHEMA)
 
@@ -126,22 +122,18 @@ def po_status_stream(stream: DataFrame, pos: DataFrame, out: str,
                      available_now: bool = True) -> StreamRun:
     """Keep current PO status from status ticks arriving late or twice."""
     spark = stream.sparkSession
-    events = AppendLog(spark, f"{out}/events")
+    events = VersionedTable(spark, f"{out}/events")
     status = VersionedTable(spark, f"{out}/status")
     cols = ["event_id", "po_id", "ts", "arrived", "completed"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*cols)
-        events.append(new, batch_id)
-        before = events.before(batch_id)
-        history = new if before is None else before.unionByName(new)
-        touched = new.select("po_id").distinct()
+        history = events.update(new, ["po_id"], _with, batch_id)
+        # The first batch also gives the orders without ticks.
+        touched = (pos if status.state_before(batch_id) is None else new).select("po_id").distinct()
         fresh = po.po_status_from_events(pos.join(touched, "po_id", "left_semi"),
                                          history.join(touched, "po_id", "left_semi"))
-        prev = status.state_before(batch_id)
-        if prev is None:
-            prev = po.po_status_from_events(pos, history.limit(0))
-        status.write(prev.join(touched, "po_id", "left_anti").unionByName(fresh), batch_id)
+        status.merge(fresh, ["po_id"], batch_id=batch_id)
 
     return _start(stream.dropDuplicates(["event_id"]), apply, out, available_now)
 
@@ -169,9 +161,7 @@ def shipment_confirms_stream(stream: DataFrame, shipments: DataFrame, out: str,
     start = shipments.select("order_id", "status", "tracking", "carrier", "shipped_at",
                              F.lit(None).cast("bigint").alias("confirm_id"), "location", "qty")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = table.state_before(batch_id)
-        cur = (start if prev is None else prev).persist()
+    def confirm(cur: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         ranked = sh.ranked_confirmations(cur, batch).persist()
         rejects.append(ranked.where(F.col("reason").isNotNull()).select(
             "confirm_id", "order_id", "tracking", "carrier", "confirmed_at", "reason"), batch_id)
@@ -180,15 +170,19 @@ def shipment_confirms_stream(stream: DataFrame, shipments: DataFrame, out: str,
             F.col("carrier").alias("c_ca"), F.col("confirmed_at").alias("c_at"))
         j = cur.join(applied, "order_id", "left")
         hit = F.col("c_id").isNotNull()
-        table.write(j.select(
+        return j.select(
             "order_id", F.when(hit, F.lit(sh.FULFILLED)).otherwise(F.col("status")).alias("status"),
             F.when(hit, F.col("c_tr")).otherwise(F.col("tracking")).alias("tracking"),
             F.when(hit, F.col("c_ca")).otherwise(F.col("carrier")).alias("carrier"),
             F.when(hit, F.col("c_at")).otherwise(F.col("shipped_at")).alias("shipped_at"),
             F.coalesce(F.col("c_id"), F.col("confirm_id")).alias("confirm_id"),
-            "location", "qty"), batch_id)
-        ranked.unpersist()
-        cur.unpersist()
+            "location", "qty")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.state_before(batch_id) is None:  # all orders come in with the first batch
+            table.update(start, ["order_id"], lambda old, orders: confirm(orders, batch, batch_id), batch_id)
+        else:
+            table.update(batch, ["order_id"], lambda old, new: confirm(start.limit(0) if old is None else old, new, batch_id), batch_id)
 
     return _start(stream, apply, out, available_now)
 

@@ -6,19 +6,32 @@ version with a smaller id as its starting state. A batch replayed after a
 restart therefore rewrites its own version from the same starting state,
 which makes ``foreachBatch`` writes idempotent (exactly-once effect) without
 a transactional table format.
+
+Tables with a key are cut into buckets by its hash. A version then lists the
+folder of every bucket, so that a merge reads and rewrites only the buckets
+that its rows touch. The list is written last: a job that stops in between
+leaves the version before it in place.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "batch="
+_BUCKET, _FOLDER = "_bucket", "_folder"
+#: Buckets of a new table. A large one may take some thousand; a table keeps the number that it began with.
+BUCKETS = 64
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -45,28 +58,71 @@ class VersionedTable:
     def state_before(self, batch_id: int) -> DataFrame | None:
         """The newest complete version written by an earlier batch, if any."""
         earlier = [v for v in self.versions() if v < batch_id]
-        return self.spark.read.parquet(self.version_path(earlier[-1])) if earlier else None
+        return self._read(earlier[-1]) if earlier else None
 
     def latest(self) -> DataFrame | None:
         v = self.versions()
-        return self.spark.read.parquet(self.version_path(v[-1])) if v else None
+        return self._read(v[-1]) if v else None
+
+    def _read(self, version: int) -> DataFrame:
+        rows = self.spark.read.parquet(self.version_path(version))
+        return self._read_buckets(self._folders(version)) if rows.columns == [_BUCKET, _FOLDER] else rows
+
+    def _folders(self, version: int) -> dict[int, str | None]:
+        """The folder of each bucket in a version, null for an empty one."""
+        return dict(self.spark.read.parquet(self.version_path(version)).collect())
 
-    def merge(self, rows: DataFrame, keys: list[str], replace: bool = True) -> DataFrame:
+    def _read_buckets(self, folders: dict[int, str | None]) -> DataFrame | None:
+        paths = [f"{self.path}/{folder}/{_BUCKET}={k}" for k, folder in folders.items() if folder]
+        return self.spark.read.option("mergeSchema", True).parquet(*paths) if paths else None
+
+    def update(self, rows: DataFrame, keys: list[str], combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+               batch_id: int | None = None) -> DataFrame:
+        """Write the next version, or that of ``batch_id``, from the buckets that ``rows`` touch, and return it.
+
+        ``combine`` gets what these buckets hold so far (None if nothing) and
+        the rows, and returns all that they are to hold. Rows with equal
+        ``keys`` lie in one bucket. All updates of a table take the same keys.
+        """
+        done = self.versions()
+        version = (done[-1] + 1 if done else 0) if batch_id is None else batch_id
+        earlier = [v for v in done if v < version]
+        before = self.spark.read.parquet(self.version_path(earlier[-1])) if earlier else None
+        listed = before is not None and before.columns == [_BUCKET, _FOLDER]
+        folders = dict(before.collect()) if listed else dict.fromkeys(range(self.buckets))
+        in_bucket = F.pmod(F.xxhash64(*keys), F.lit(len(folders))).cast("int").alias(_BUCKET)
+        rows = rows.persist()
+        touched = [r[0] for r in rows.select(in_bucket).distinct().collect()]
+        folder = f"files-{version:012d}-{uuid.uuid4().hex[:8]}"
+        if before is not None and not listed:  # written as a whole, so all of it is cut into buckets now
+            touched = list(folders)
+        if touched:
+            old = self._read_buckets({k: folders[k] for k in touched}) if listed else before
+            whole = combine(old, rows).select("*", in_bucket)
+            # Large buckets are written by several tasks, small ones together.
+            whole.sparkSession.sql(f"select /*+ rebalance({_BUCKET}) */ * from {{whole}}", whole=whole).write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+            filled = {r[0] for r in self.spark.read.parquet(f"{self.path}/{folder}").select(_BUCKET).distinct().collect()}
+            folders |= {k: folder if k in filled else None for k in touched}
+        rows.unpersist()
+        self.write(self.spark.createDataFrame(sorted(folders.items()), f"{_BUCKET} int, {_FOLDER} string").coalesce(1), version)
+        return self._read_buckets(folders) if any(folders.values()) else rows.limit(0)
+
+    def merge(self, rows: DataFrame, keys: list[str], replace: bool = True, batch_id: int | None = None) -> DataFrame:
         """Write the next version with ``rows`` merged in by key, and return it.
 
         Rows of the table with the same keys give way, or stay if ``replace``
         is false. Either way merging the same rows again changes nothing.
         """
-        done, current = self.versions(), self.latest()
-        if current is not None:
-            old, new = current, rows
+        def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            if old is None:
+                return new
             if replace:
-                old = current.join(rows.select(*keys), keys, "left_anti")
+                old = old.join(new.select(*keys), keys, "left_anti")
             else:
-                new = rows.join(current.select(*keys), keys, "left_anti")
-            rows = new.unionByName(old, allowMissingColumns=True)
-        self.write(rows, done[-1] + 1 if done else 0)
-        return self.latest()
+                new = new.join(old.select(*keys), keys, "left_anti")
+            return new.unionByName(old, allowMissingColumns=True)
+
+        return self.update(rows, keys, combine, batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.version_path(batch_id))

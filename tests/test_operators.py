@@ -122,25 +122,6 @@ def test_transfers_never_overdraw_and_conserve_units(spark):
             bal[(sku, a)] = bal.get((sku, a), 0) + (q if typ == "entrada" else -q)
 
 
-def test_upsert_current_stock_is_idempotent_and_takes_newer(spark):
-    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
-    schema = ("store string, sku_norm string, location string, on_hand bigint, "
-              "available bigint, committed bigint, incoming bigint, exported_at timestamp")
-    first = spark.createDataFrame([("CC", "a", "Online", 5, 1, 0, 0, t1),
-                                   ("CC", "a", "Online", 5, 1, 0, 0, t1),
-                                   ("CC", "b", None, 3, 0, 0, 0, t1)], schema)
-    table = stock_views.merge_current_stock(None, first)
-    again = stock_views.merge_current_stock(table, first)
-    assert sorted(again.collect()) == sorted(table.collect())
-    assert [r["on_hand"] for r in table.collect()] == [10]
-    newer = spark.createDataFrame([("CC", "a", "Online", 2, 0, 0, 0, t2)], schema)
-    merged = stock_views.merge_current_stock(table, newer).collect()
-    assert [(r["on_hand"], r["exported_at"]) for r in merged] == [(2, t2)]
-    older = stock_views.merge_current_stock(
-        spark.createDataFrame(merged, table.schema), first).collect()
-    assert [r["on_hand"] for r in older] == [2]
-
-
 def test_plans_have_no_python_udf_or_cartesian_product(spark, sf0001):
     from shelfsync.plans import reconciliation
     for fn in (reconciliation.sku_errors, reconciliation.accuracy_kpis,

@@ -11,8 +11,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from compare import normalized
 from shelfsync.operators import catalog, ledger, orders, purchasing
+from shelfsync.plans import streams
 from shelfsync.plans.streams import read_stream
 from shelfsync.sources.exports import canonical_orders
 from shelfsync.streaming import jobs
@@ -107,3 +110,12 @@ def test_po_status_stream_handles_late_and_repeated_ticks(spark):
     got = jobs.status_from_stream(spark, pos, out)
     want = purchasing.po_status_from_events(pos, spark.createDataFrame(early + late, schema))
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+@pytest.mark.parametrize("job", [streams.stream_movements_to_ledger, streams.stream_order_lines_ingest, streams.stream_po_status, streams.stream_shipment_confirms])
+def test_a_stream_goes_on_in_its_folder(spark, sf0001, job):
+    out = tempfile.mkdtemp(prefix="stream-")
+    first = normalized(job(spark, sf0001, out).collect())
+    versions = lambda: sorted(os.listdir(f"{out}/_checkpoint/commits"))
+    done = versions()
+    assert first and normalized(job(spark, sf0001, out).collect()) == first and versions() == done

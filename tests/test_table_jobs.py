@@ -75,6 +75,51 @@ def test_stock_history_joins_equal_exports_in_any_order(spark, tmp_path):
     assert {(r.location, r.on_hand, r.exported_at) for r in current.collect()} == {("Online", 5, DAY[2]), ("SLG", 7, DAY[1])}
 
 
+def test_current_stock_takes_the_latest_exports_in_any_order(spark, tmp_path):
+    save(spark, tmp_path, "warehouse_master", WAREHOUSE, [(1, "A-1", "1", None, None, None)])
+
+    def load(*rows):
+        save(spark, tmp_path, "stock_export", STOCK, list(rows))
+        return {(r.sku_norm, r.location): (r.on_hand, r.exported_at)
+                for r in stock.upsert_current_stock(spark, str(tmp_path), f"{tmp_path}/stock").collect()}
+
+    first = [stock_row(1, "a", "CC", "A-1", "Online", "5"), stock_row(2, "a", "CC", "A-1", "Online", "5"), stock_row(3, "a", "CC", "B-1", None, "3")]
+    assert load(*first) == load(*first) == {("a1", "Online"): (10, DAY[0])}
+    # Another file of the same time adds up, a newer one counts alone, an older one not at all.
+    assert load(stock_row(4, "b", "CC", "a1", "Online", "7"), stock_row(5, "b", "CC", "C", "SLG", "1"))["a1", "Online"] == (17, DAY[0])
+    assert load(stock_row(6, "c", "CC", "A-1", "Online", "2", DAY[3])) == {("a1", "Online"): (2, DAY[3]), ("c", "SLG"): (1, DAY[0])}
+    assert load(*first) == {("a1", "Online"): (2, DAY[3]), ("c", "SLG"): (1, DAY[0])}
+
+
+def test_a_merge_rewrites_the_touched_buckets_only(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, v long")
+    table.merge(rows(*((f"k{i}", i) for i in range(500))), ["k"])
+    files = lambda: {f for f in (tmp_path / "t").rglob("*.parquet") if "_bucket=" in str(f)}
+    before = files()
+    assert {r.k: r.v for r in table.merge(rows(("k7", -1)), ["k"]).collect()} == {f"k{i}": i if i != 7 else -1 for i in range(500)}
+    assert len({f.parent for f in files() - before}) == 1 and before <= files()
+
+    def stop(old, new):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        table.update(rows(("k7", 5)), ["k"], stop)
+    broken = rows(("k7", 5)).selectExpr("k", "if(v = 5, raise_error('stopped'), v) as v")
+    with pytest.raises(Exception, match="stopped"):
+        table.update(rows(("k7", 5)), ["k"], lambda old, new: broken)
+    assert table.latest().where("k = 'k7'").first().v == -1 and table.latest().count() == 500
+    table.update(rows(("k7", 0)), ["k"], lambda old, new: old.where("k <> 'k7'"))
+    assert table.latest().count() == 499
+
+
+def test_a_table_written_as_a_whole_is_cut_into_buckets_by_its_first_merge(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), buckets=4)
+    table.write(spark.range(20).selectExpr("id as k", "id as v"), 0)
+    table.merge(spark.createDataFrame([(3, 0), (30, 1)], "k long, v long"), ["k"], replace=False)
+    assert {r.k: r.v for r in table.latest().collect()} == {**{i: i for i in range(20)}, 30: 1}
+
+
 @pytest.fixture
 def orders(spark, tmp_path):
     def order(po_id, eta, status, received=None):
