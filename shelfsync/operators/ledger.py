@@ -9,7 +9,7 @@ sequential (see ``replay``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions.labels import stock_tier
@@ -229,3 +229,23 @@ def accepted_transfers(decisions: DataFrame, valid: DataFrame) -> DataFrame:
 
 def latest_transfers(accepted: DataFrame, n: int = 10) -> DataFrame:
     return accepted.orderBy(F.col("ts").desc(), F.col("move_id").desc()).limit(n)
+
+
+def ledger_month_end(deltas: DataFrame) -> DataFrame:
+    """Opening stock, units in and out and closing stock per SKU, location and month, months without movement included.
+
+    A SKU's rows at a location begin with its first movement and end with the
+    last month of the whole ledger.
+    """
+    place, units = ["sku", "location"], F.col("delta")
+    months = deltas.groupBy(*place, F.to_date(F.date_trunc("month", "ts")).alias("month")).agg(
+        F.sum(F.greatest(units, F.lit(0))).alias("units_in"), F.sum(F.greatest(-units, F.lit(0))).alias("units_out"), F.count("*").alias("moves"))
+    end = months.agg(F.max("month")).scalar()
+    every = months.groupBy(*place).agg(F.min("month").alias("begin")).select(
+        *place, F.explode(F.sequence("begin", end, F.expr("interval 1 month"))).alias("month"))
+    full = every.join(months, [*place, "month"], "left").fillna(0, ["units_in", "units_out", "moves"])
+    closing = F.sum(F.col("units_in") - F.col("units_out")).over(Window.partitionBy(*place).orderBy("month"))
+    return full.withColumn("closing", closing).select(
+        *place, "month", *(c.cast("bigint").alias(n) for n, c in (
+            ("opening", F.col("closing") - F.col("units_in") + F.col("units_out")), ("units_in", F.col("units_in")),
+            ("units_out", F.col("units_out")), ("closing", F.col("closing")), ("moves", F.col("moves")))))

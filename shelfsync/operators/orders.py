@@ -163,3 +163,33 @@ def sku_spellings(source: str, df: DataFrame, column: str = "sku") -> DataFrame:
             .groupBy(F.col(column).alias("sku")).agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(source).alias("source"), "sku",
                     sku_norm(F.col("sku"), null_as=None).alias("sku_norm"), "rows"))
+
+
+#: Registers of a distinct-count sketch as a power of two; the usual error is under 1 %.
+SKETCH_BITS = 14
+_COUNTED = ("customers", "orders", "skus")
+
+
+def daily_activity(lines: DataFrame) -> DataFrame:
+    """One row per store and day with a mergeable sketch of its customers, orders and SKUs."""
+    email, sku = F.lower(strip_ws("email")), F.col("sku_norm")
+    values = (F.when(email != "", email), F.col("order_id"), F.when(~sku.isin("", "nan"), sku))
+    return (lines.where(F.col("created_at").isNotNull()).groupBy("store", F.to_date("created_at").alias("day"))
+            .agg(*(F.hll_sketch_agg(v, SKETCH_BITS).alias(name) for v, name in zip(values, _COUNTED))))
+
+
+def merged_activity(activity: DataFrame) -> DataFrame:
+    """Rows of the same store and day as one; what occurs in both counts once."""
+    return activity.groupBy("store", "day").agg(*(F.hll_union_agg(c).alias(c) for c in _COUNTED))
+
+
+def active_in_period(activity: DataFrame, days: int) -> DataFrame:
+    """Distinct customers, orders and SKUs per store in the ``days`` days up to each day."""
+    if days < 1:
+        raise ValueError("a period has at least one day")
+    span = activity.groupBy("store").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    every = span.select("store", F.explode(F.sequence("first", "last")).alias("day"))
+    reach = activity.join(span.select("store", "last"), "store").select(
+        "store", F.explode(F.sequence("day", F.least(F.date_add("day", days - 1), "last"))).alias("day"), *_COUNTED)
+    return every.join(merged_activity(reach), ["store", "day"], "left").select(
+        "store", "day", *(F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("double").alias(c) for c in _COUNTED))

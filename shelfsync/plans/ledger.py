@@ -58,6 +58,11 @@ def ledger_levels(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_and_read(spark, _levels(spark, folder), out)
 
 
+def ledger_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock report per SKU, location and month: opening, units in, units out, closing."""
+    return lg.ledger_month_end(lg.movement_deltas(valid_movements(spark, folder)))
+
+
 def ledger_with_opening_balance(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Ledger that starts from the platform's inventory feed, a folder of nested JSON lines."""
     return lg.with_opening_balance(_levels(spark, folder), lg.opening_balance(spark.read.text(feed)))

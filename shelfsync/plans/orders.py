@@ -12,6 +12,7 @@ from shelfsync.session import run_dir
 from shelfsync.sources import sinks
 from shelfsync.sources.exports import ORDER_COLUMNS, canonical_orders
 from shelfsync.sources.tables import ORDER_LINES, PURCHASE_ORDERS, read_table
+from shelfsync.streaming.versioned import VersionedTable
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +56,16 @@ def unfilled_demand_with_po_cover(spark: SparkSession, folder: str) -> DataFrame
     f = ords.fulfillability(order_lines(spark, folder), inventory(spark, folder))
     pl = po_lines(read_table(spark, folder, PURCHASE_ORDERS))
     return ords.unfilled_demand_with_po_cover(f, pl).orderBy(F.col("gap").desc(), "sku_key")
+
+
+def active_customers(spark: SparkSession, folder: str, days: int = 30, summary: str | None = None) -> DataFrame:
+    """Customers, orders and SKUs active in the ``days`` days up to each day, per store, within 5 % of the exact counts.
+
+    ``summary`` is the folder of a table of sketches per store and day, to
+    which the order lines are added. Any period is answered from it alone
+    with ``operators.orders.active_in_period``.
+    """
+    table = VersionedTable(spark, summary or run_dir(spark, "activity"), buckets=8)
+    return ords.active_in_period(table.update(
+        ords.daily_activity(order_lines(spark, folder)), ["store", "day"],
+        lambda old, new: new if old is None else ords.merged_activity(old.unionByName(new))), days)

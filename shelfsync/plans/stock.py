@@ -122,6 +122,12 @@ def stock_export_history(spark: SparkSession, folder: str, table: str | None = N
     return history
 
 
+def stock_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines sold without stock, by the last weekly export before each order."""
+    figures = sv.export_figures(checked_inventory(read_table(spark, folder, STOCK_SNAPSHOTS)))
+    return sv.stock_at_order_time(canonical_orders(read_table(spark, folder, ORDER_LINES)), figures)
+
+
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct SKUs, distinct orders and units per source and store."""
     return ords.load_counts(inventory(spark, folder), warehouse(spark, folder),
