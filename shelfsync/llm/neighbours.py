@@ -89,17 +89,23 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sum(a * b, axis=1) / (np.sqrt(np.sum(a * a, axis=1)) * np.sqrt(np.sum(b * b, axis=1)))
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which rounds nothing and keeps squares finite."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 class _Shard:
     """The vectors of one shard: a tree over their distinct directions, and the ids of each."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        exact = _scaled(vectors)
         # Vectors of one direction become equal, so that their cosines do in every shard.
         vectors = np.round(vectors / np.abs(vectors).max(axis=1, keepdims=True), _DECIMALS)
         order = np.lexsort((ids, *vectors.T[::-1]))
         ids, vectors = ids[order], vectors[order]
         new = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
         once = new | np.append(True, ids[1:] != ids[:-1])
-        self.ids, vectors, new = ids[once], vectors[once], new[once]
+        self.ids, self.exact, vectors, new = ids[once], exact[order][once], vectors[once], new[once]
         first = np.flatnonzero(new)
         # In the order of their smallest ids, which decides between equally near ones.
         order = np.argsort(self.ids[first], kind="stable")
@@ -108,7 +114,8 @@ class _Shard:
         self.tree = VantageTree(self.vectors / np.linalg.norm(self.vectors, axis=1, keepdims=True))
 
     def answer(self, ids: np.ndarray, queries: np.ndarray, k: int, exactness: float) -> tuple[np.ndarray, ...]:
-        """Query ids, vector ids and cosines of each query's ``k`` best in this shard."""
+        """Query ids, vector ids, nearness (equal for one direction) and cosines of each query's ``k`` best in this shard."""
+        queries = _scaled(queries)
         found = self.tree.search(queries / np.linalg.norm(queries, axis=1, keepdims=True), k + _SPARE, exactness)
         query, slot = np.nonzero(found >= 0)
         row = found[query, slot]
@@ -117,12 +124,11 @@ class _Shard:
         copies = np.minimum(self.count[row], k + 1)
         at = np.repeat(self.first[row] - (np.cumsum(copies) - copies), copies) + np.arange(copies.sum())
         query, score, vec = np.repeat(query, copies), np.repeat(score, copies), self.ids[at]
-        other = vec != ids[query]
-        query, score, vec = query[other], score[other], vec[other]
         order = np.lexsort((vec, -score, query))
-        query, score, vec = query[order], score[order], vec[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        return ids[query[rank < k]], vec[rank < k], score[rank < k]
+        order = order[vec[order] != ids[query[order]]]
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        best = order[rank < k]
+        return ids[query[best]], vec[best], score[best], _cosines(queries[query[best]], self.exact[at[best]])
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, exactness: float = 0.6) -> DataFrame:
@@ -169,10 +175,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, exactnes
                 for at in range(0, b - a if shard else 0, _QUERIES_AT_ONCE):
                     few = slice(at, at + _QUERIES_AT_ONCE)
                     yield pa.record_batch([pa.array(x) for x in shard.answer(ids[a:b][few], block[few], k, exactness)],
-                                          ["query_id", "vec_id", "score"])
+                                          ["query_id", "vec_id", "near", "score"])
 
     found = (rows.repartition(shards, "shard").sortWithinPartitions("shard", "dim", "asks", "vec_id")
-             .mapInArrow(search, "query_id long, vec_id long, score double").distinct())
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+             .mapInArrow(search, "query_id long, vec_id long, near double, score double").distinct())
+    best = Window.partitionBy("query_id").orderBy(F.desc("near"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

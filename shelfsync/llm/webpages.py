@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm import words
 
-_TAG = re.compile(r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>?", re.S)
+_TAG = re.compile(r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>?", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 #: Elements whose content is no markup; all but ``pre`` text in them is dropped.
 _RAW = {t: re.compile(f"</{t}(?=[\\s/>])", re.I) for t in ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg")}
@@ -36,23 +37,42 @@ _NEVER_TEXT = frozenset("head nav footer aside form button select dialog menu ob
 _SIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                         "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related "
                         "replies share sharing sidebar signup social sponsor sponsored subscribe".split())
+#: What such names may be combined with; ``social-policy`` is none.
+_PLACES = frozenset("area bar block box button buttons container content form header heading icon icons inner item items left line link links list "
+                    "main no note outer panel right section slot text title top unit widget wrap wrapper".split())
 #: Of these, what readers wrote; it may be longer than the page's own text.
 _READERS = frozenset("comment comments disqus replies".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
+def _side_names(names: str) -> set[str]:
+    """The words in an element's names that mark it as something beside the text."""
+    found = set()
+    for name in names.split():
+        parts = {p for p in re.split(r"[_\d-]+", name) if p}
+        if parts - _PLACES <= _SIDE_NAMES:
+            found |= parts & _SIDE_NAMES
+    return found
+
+
 def main_text(page: str) -> str:
     """The main text of a page, one line per block; empty if the page has none."""
     parent, tags, names, own, links = [0], ["html"], [""], [0], [False]
     blocks: list[tuple[int, list[str]]] = []  # each block's element and its pieces of text
     stack, at, new_block = [0], 0, True
+    block = [0]  # the innermost block around each element
+    opened = Counter()  # open elements by name, so that no tag looks for one that isn't there
+
+    def close(depth: int) -> None:
+        opened.subtract(tags[n] for n in stack[depth:])
+        del stack[depth:]
 
     def add(text: str) -> None:
         nonlocal new_block
         if not text:
             return
         if new_block or not blocks:
-            blocks.append((next((n for n in reversed(stack) if tags[n] in _BLOCK), 0), []))
+            blocks.append((block[stack[-1]], []))
             new_block = False
         text = html.unescape(text)
         blocks[-1][1].append(text)
@@ -69,9 +89,8 @@ def main_text(page: str) -> str:
         if not tag:
             continue
         if m[1]:
-            if any(tags[n] == tag for n in stack[1:]):
-                while tags[stack.pop()] != tag:
-                    pass
+            if opened[tag]:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if tags[stack[d]] == tag))
             continue
         if tag == "br":
             add(" ")
@@ -84,20 +103,22 @@ def main_text(page: str) -> str:
                 at = _TAG.match(page, at).end()
             continue
         closed, bounds = _CLOSES.get(tag, ((), ()))
-        for depth in range(len(stack) - 1, 0, -1) if closed else ():
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[t] for t in closed) else ():
             if tags[stack[depth]] in closed:
-                del stack[depth:]
+                close(depth)
                 break
             if tags[stack[depth]] in bounds:
                 break
         found = " ".join(x.strip("\"'") for x in _NAMES.findall(m[3])) if m[3] else ""
         parent.append(stack[-1])
         tags.append(tag)
+        block.append(len(tags) - 1 if tag in _BLOCK else block[stack[-1]])
         names.append(found.lower())
         own.append(0)
         links.append(tag == "a" or links[stack[-1]])
         if not m[0].endswith("/>") or tag not in ("path", "g"):
             stack.append(len(tags) - 1)
+            opened[tag] += 1
 
     n = len(tags)
     holds = [t in ("article", "main") for t in tags]
@@ -109,7 +130,7 @@ def main_text(page: str) -> str:
         plain[parent[i]] += plain[i]
     for i in range(1, n):
         inside[i] = inside[i] or inside[parent[i]]
-        words_ = _SIDE_NAMES.intersection(re.split(r"[\s_-]+", names[i])) if names[i] else ()
+        words_ = _side_names(names[i]) if names[i] else ()
         # What holds most of the page's text is a wrapper of the page, whatever its name.
         wraps = 2 * plain[i] > plain[0] and (_READERS.isdisjoint(words_) or plain[i] == plain[0])
         side = words_ and not holds[i] and tags[i] != "body" and not wraps

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import time
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -49,6 +51,34 @@ def test_repeated_rows_and_parallel_vectors_leave_all_neighbours(spark):
     assert got == want
 
 
+def test_scores_are_cosines_of_the_original_vectors(spark):
+    rng = np.random.default_rng(6)
+    rows = {i: (rng.normal(size=7) * 10.0 ** rng.choice([-150, 0, 200])).tolist() for i in range(60)}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got = neighbours.nearest_vectors(df, df.filter("vec_id % 5 = 0"), exactness=1.0).collect()
+    assert len(got) == 60
+    for r in got:
+        a, b = ([Fraction(x) / Fraction(max(map(abs, v))) for x in v] for v in (rows[r.query_id], rows[r.vec_id]))
+        right = float(sum(x * y for x, y in zip(a, b))) / math.sqrt(sum(x * x for x in a) * sum(y * y for y in b))
+        assert abs(r.score - right) < 1e-15
+
+
+def test_article_text_with_odd_names_and_attributes_stays():
+    # Made-up pages.
+    text = lambda k: f"Sentence number {k} of this text is long enough to count as prose. " * 3
+    page = (f"<body><nav class=menu><a href=/>Home</a></nav><article><h1>Title</h1><p title=it's>{text(1)}</p>"
+            f"<section class='social-policy'><p>{text(2)}</p></section><div class='social-links'>Follow us</div><p>It's {text(3)}</p></article></body>")
+    got = webpages.main_text(page).split("\n")
+    assert got == ["Title", text(1).strip(), text(2).strip(), "It's " + text(3).strip()]
+
+
+def test_deeply_nested_pages_take_seconds():
+    begun = time.monotonic()
+    for tag in ("div", "span", "li", "b"):
+        assert webpages.main_text(f"<{tag}>" * 100_000 + "word " * 50 + f"</{tag}>" * 100_000) == ("word " * 50).strip()
+    assert time.monotonic() - begun < 60
+
+
 def test_neighbours_of_few_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r)[:3] for r in neighbours.nearest_vectors(df, df.filter("vec_id = 0")).collect()] == [(0, 1, 1)]
