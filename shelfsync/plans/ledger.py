@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.operators import catalog, ledger as lg
+from shelfsync.operators import catalog, ledger as lg, orders as ords, waiting
 from shelfsync.operators import purchasing as po
 from shelfsync.operators.replay import replay_transfers
 from shelfsync.plans.reconciliation import inventory
 from shelfsync.session import run_dir
 from shelfsync.sources import sinks
+from shelfsync.sources.exports import canonical_orders
 from shelfsync.streaming.versioned import VersionedTable
-from shelfsync.sources.tables import (LOCATIONS, MOVEMENTS, PRODUCT_FEED, PURCHASE_ORDERS,
-                                      TRANSFER_LOG, read_table)
+from shelfsync.sources.tables import (LOCATIONS, MOVEMENTS, ORDER_LINES, PRODUCT_FEED,
+                                      PURCHASE_ORDERS, TRANSFER_LOG, read_table)
 
 # Search text used by the default ledger search.
 DEFAULT_SEARCH = "sock"
@@ -63,6 +64,13 @@ def ledger_month_end(spark: SparkSession, folder: str) -> DataFrame:
     return lg.ledger_month_end(lg.movement_deltas(valid_movements(spark, folder)))
 
 
+def waiting_during_stockouts(spark: SparkSession, folder: str, as_of: str = "2026-07-01") -> DataFrame:
+    """Per SKU, the orders that were open while it was out of stock, and for how many hours."""
+    lines = canonical_orders(read_table(spark, folder, ORDER_LINES))
+    return waiting.waiting_during_stockouts(lg.movement_deltas(valid_movements(spark, folder)),
+                                            ords.order_headers_first(lines), lines, as_of)
+
+
 def ledger_with_opening_balance(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Ledger that starts from the platform's inventory feed, a folder of nested JSON lines."""
     return lg.with_opening_balance(_levels(spark, folder), lg.opening_balance(spark.read.text(feed)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import facts as fx
-from shelfsync.operators import fuzzy, quality, reconcile
+from shelfsync.operators import corrections, fuzzy, quality, reconcile
 from shelfsync.session import run_dir
 from shelfsync.sources import sinks
 from shelfsync.sources.exports import (INVENTORY_COLUMNS, canonical_inventory,
@@ -169,6 +169,11 @@ def export_sku_errors(spark: SparkSession, folder: str, match_type: str | None =
     return rep.orderBy(*order)
 
 
+def correct_misspelled_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """A store SKU of its own for each misspelled warehouse SKU."""
+    return corrections.correct_misspelled_skus(sku_facts_of(spark, folder))
+
+
 def report_footers(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, splits and unit sums of the five reconciliation reports."""
     f = sinks.write_and_read(spark, sku_facts_of(spark, folder),

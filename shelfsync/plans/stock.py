@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import orders as ords
+from shelfsync.operators import search
 from shelfsync.operators import stock_views as sv
 from shelfsync.plans.reconciliation import checked_inventory, inventory, warehouse
 from shelfsync.session import run_dir
 from shelfsync.sources.exports import canonical_orders
 from shelfsync.sources import sinks
-from shelfsync.sources.tables import (ORDER_LINES, STOCK_EXPORT, STOCK_SNAPSHOTS, WAREHOUSE_MASTER,
-                                      read_table)
+from shelfsync.sources.tables import (ORDER_LINES, PRODUCT_FEED, STOCK_EXPORT, STOCK_SNAPSHOTS,
+                                      WAREHOUSE_MASTER, read_table)
 from shelfsync.streaming.versioned import VersionedTable
 
 # Pattern used by the default title search.
 DEFAULT_TITLE_PATTERN = "jersey|bib"
+# Words of the default product search.
+DEFAULT_WORDS = "tempest rain shell"
 
 #: What a stock figure belongs to.
 STOCK_KEY = ["store", "sku_norm", "location"]
@@ -65,6 +68,18 @@ def title_search(spark: SparkSession, folder: str, q: str = DEFAULT_TITLE_PATTER
     return sv.title_search(sv.product_rollup(inventory(spark, folder), store, location), q)
 
 
+def product_search(spark: SparkSession, folder: str, q: str = DEFAULT_WORDS, index: str | None = None) -> DataFrame:
+    """The ten products whose titles match the words of ``q`` best; rare words count more.
+
+    ``index`` is the folder of the word index, which is built if it isn't
+    there. Later searches reuse it, so name a new folder once the catalogue has changed.
+    """
+    index = index or run_dir(spark, "product_index")
+    if not sinks.is_written(spark, f"{index}/size"):
+        search.write_index(read_table(spark, folder, PRODUCT_FEED), index)
+    return search.search_index(spark, index, q)
+
+
 def variant_detail(spark: SparkSession, folder: str, title: str | None = None,
                    location: str | None = None, store: str | None = None) -> DataFrame:
     """All inventory rows of one product title (by default the title with most rows)."""

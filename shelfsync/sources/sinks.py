@@ -23,6 +23,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=N
     return spark.read.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path`` completely."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def write_csv(df: DataFrame, path: str, order_by=None, partition_by=None) -> str:
     """Header CSV folder; rows sorted when an order is given. A partition value has one file."""
     out = df
