@@ -29,14 +29,23 @@ def _warnings(checks: DataFrame, source: str) -> DataFrame:
     )
 
 
-def stock_export_checks(raw: DataFrame) -> DataFrame:
-    """Warnings per store export file (rows of one export_file value)."""
+def file_totals(raw: DataFrame) -> DataFrame:
+    """Rows worth loading and their units per store export file (rows of one export_file value)."""
     kept = F.col("sku").isNull() | (strip_ws("sku") != F.lit(""))
-    per_file = raw.groupBy(F.col("export_file").alias("file")).agg(
+    return raw.groupBy(F.col("export_file").alias("file")).agg(
         F.count_if(kept).alias("kept"),
         F.coalesce(F.sum(F.when(kept, qty("on_hand"))), F.lit(0)).alias("on_hand_sum"),
     )
-    return _warnings(per_file, "stock_export")
+
+
+def blocked_files(totals: DataFrame) -> DataFrame:
+    """The files that a check refuses, from their totals."""
+    return _warnings(totals, "stock_export").select("file").distinct()
+
+
+def stock_export_checks(raw: DataFrame) -> DataFrame:
+    """Warnings per store export file."""
+    return _warnings(file_totals(raw), "stock_export")
 
 
 def warehouse_checks(raw: DataFrame) -> DataFrame:

@@ -35,6 +35,12 @@ def warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return canonical_warehouse(read_table(spark, folder, WAREHOUSE_MASTER))
 
 
+def loadable_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical warehouse rows; none if a file check refuses the master."""
+    raw = read_table(spark, folder, WAREHOUSE_MASTER)
+    return canonical_warehouse(raw if quality.warehouse_checks(raw).isEmpty() else raw.limit(0))
+
+
 def sku_facts_of(spark: SparkSession, folder: str) -> DataFrame:
     return fx.sku_facts(inventory(spark, folder), warehouse(spark, folder))
 
@@ -239,8 +245,5 @@ def ingest_stock_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_warehouse_master(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical warehouse table, written after the file check."""
-    raw = read_table(spark, folder, WAREHOUSE_MASTER)
-    if quality.warehouse_checks(raw).limit(1).count() > 0:
-        raw = raw.limit(0)
     out = run_dir(spark, "warehouse") + "/warehouse"
-    return sinks.write_and_read(spark, canonical_warehouse(raw), out)
+    return sinks.write_and_read(spark, loadable_warehouse(spark, folder), out)

@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.operators import catalog
-from shelfsync.plans.reconciliation import inventory
+from shelfsync.plans.reconciliation import inventory, loadable_warehouse
 from shelfsync.session import run_dir
 from shelfsync.sources.tables import (LOCATIONS, MOVEMENTS, ORDER_LINES, PO_EVENTS, PRODUCT_FEED,
-                                      PURCHASE_ORDERS, SHIPMENT_CONFIRMS, SHIPMENTS, read_table,
-                                      table_path)
-from shelfsync.streaming import jobs
+                                      PURCHASE_ORDERS, SHIPMENT_CONFIRMS, SHIPMENTS, STOCK_SNAPSHOTS,
+                                      read_table, table_path)
+from shelfsync.streaming import jobs, reconciliation
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -75,3 +75,11 @@ def stream_shipment_confirms(spark: SparkSession, folder: str, out: str | None =
     jobs.shipment_confirms_stream(
         read_stream(spark, table_path(folder, SHIPMENT_CONFIRMS)), ships, out).wait()
     return jobs.shipments_from_stream(spark, ships, out)
+
+
+def stream_reconciliation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Class of every SKU in stores and warehouse, kept current from streamed store exports."""
+    out = out or run_dir(spark, "stream_reconciliation")
+    wh = loadable_warehouse(spark, folder)
+    reconciliation.exports_to_reconciliation(read_stream(spark, table_path(folder, STOCK_SNAPSHOTS)), wh, out).wait()
+    return reconciliation.reconciliation_from_stream(spark, wh, out)

@@ -38,7 +38,7 @@ class StreamRun:
         return self
 
 
-def _start(stream: DataFrame, fn, out: str, available_now: bool = True) -> StreamRun:
+def start_batches(stream: DataFrame, fn, out: str, available_now: bool = True) -> StreamRun:
     w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{out}/_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     return StreamRun(w.start(), out)
@@ -75,7 +75,7 @@ def movements_to_ledger(stream: DataFrame, variants: DataFrame, locations: DataF
         checks.unpersist()
         valid.unpersist()
 
-    return _start(stream.dropDuplicates(["move_id"]), apply, out, available_now)
+    return start_batches(stream.dropDuplicates(["move_id"]), apply, out, available_now)
 
 
 def ledger_from_stream(spark: SparkSession, out: str) -> DataFrame:
@@ -102,7 +102,7 @@ def order_lines_to_headers(stream: DataFrame, out: str, available_now: bool = Tr
         lines.append(canon, batch_id)
         headers.merge(ords.order_headers_first(canon), ["order_id"], replace=False, batch_id=batch_id)
 
-    return _start(stream, apply, out, available_now)
+    return start_batches(stream, apply, out, available_now)
 
 
 def headers_from_stream(spark: SparkSession, out: str) -> DataFrame:
@@ -135,7 +135,7 @@ def po_status_stream(stream: DataFrame, pos: DataFrame, out: str,
                                          history.join(touched, "po_id", "left_semi"))
         status.merge(fresh, ["po_id"], batch_id=batch_id)
 
-    return _start(stream.dropDuplicates(["event_id"]), apply, out, available_now)
+    return start_batches(stream.dropDuplicates(["event_id"]), apply, out, available_now)
 
 
 def status_from_stream(spark: SparkSession, pos: DataFrame, out: str) -> DataFrame:
@@ -184,7 +184,7 @@ def shipment_confirms_stream(stream: DataFrame, shipments: DataFrame, out: str,
         else:
             table.update(batch, ["order_id"], lambda old, new: confirm(start.limit(0) if old is None else old, new, batch_id), batch_id)
 
-    return _start(stream, apply, out, available_now)
+    return start_batches(stream, apply, out, available_now)
 
 
 def shipments_from_stream(spark: SparkSession, shipments: DataFrame, out: str) -> DataFrame:
