@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import orders as ords
-from shelfsync.operators import search
+from shelfsync.operators import live_feed, search
 from shelfsync.operators import stock_views as sv
 from shelfsync.plans.reconciliation import checked_inventory, inventory, warehouse
 from shelfsync.session import run_dir
 from shelfsync.sources.exports import canonical_orders
 from shelfsync.sources import sinks
-from shelfsync.sources.tables import (ORDER_LINES, PRODUCT_FEED, STOCK_EXPORT, STOCK_SNAPSHOTS,
-                                      WAREHOUSE_MASTER, read_table)
+from shelfsync.sources.tables import (INVENTORY_FEED, ORDER_LINES, PRODUCT_FEED, STOCK_EXPORT,
+                                      STOCK_SNAPSHOTS, WAREHOUSE_MASTER, read_table)
 from shelfsync.streaming.versioned import VersionedTable
 
 # Pattern used by the default title search.
@@ -137,6 +137,19 @@ def stock_export_history(spark: SparkSession, folder: str, table: str | None = N
     return history
 
 
+def refresh_stock_from_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Units per SKU and location that have changed since the export, by the platform's live feed.
+
+    ``out`` gets the refreshed stock of all SKUs (``stock``) and the pages that can't be read (``unreadable_pages``).
+    """
+    out = out or run_dir(spark, "live_stock")
+    pages = live_feed.read_pages(read_table(spark, folder, INVENTORY_FEED))
+    sinks.write_table(pages.where("skus is null").drop("skus"), f"{out}/unreadable_pages")
+    stock = sinks.write_and_read(spark, live_feed.refreshed_stock(pages.where("skus is not null"), inventory(spark, folder)), f"{out}/stock")
+    return stock.where("live <> exported").select("sku_norm", "location", "exported", "live", (F.col("live") - F.col("exported")).alias("change"),
+                                                  "fetched_at")
+
+
 def stock_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines sold without stock, by the last weekly export before each order."""
     figures = sv.export_figures(checked_inventory(read_table(spark, folder, STOCK_SNAPSHOTS)))

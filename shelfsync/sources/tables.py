@@ -24,6 +24,7 @@ INVOICE_CELLS = "invoice_cells"
 SHIPMENTS = "shipments"
 SHIPMENT_CONFIRMS = "shipment_confirms"
 UPLOAD_FILES = "upload_files"
+INVENTORY_FEED = "inventory_feed"
 
 
 def table_path(folder: str, name: str) -> str:
