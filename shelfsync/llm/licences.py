@@ -1,20 +1,19 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by comparison with templates.
 
-A sparse logistic regression over words and word pairs names the licence
-family of a paragraph, or none. Its word for it is taken only above a
-calibrated probability and if the paragraph holds most words of one of the
-family's notices, its name among them. A paragraph that grants a licence
-without being confirmed so is a notice of an unknown family. All work on documents is done by SQL functions and Spark ML.
+A sparse logistic regression over words and word pairs reads every line and
+names its licence family, or none. Its word for it is taken only above a
+calibrated probability and if the line holds most words of one of the
+family's notices, its name among them. A line that isn't confirmed so is a
+notice of an unknown family if it is a notice above a second calibrated
+probability. All work on documents is done by SQL functions and Spark ML.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Usual notices of each family; the first family stands for paragraphs that license nothing.
@@ -23,12 +22,14 @@ NOTICES = {
              "drivers licensed under the road traffic act", "he was driving under a foreign licence", "the warranty covers two years", "a fishing licence costs money", "her licence was revoked",
              "the publisher holds the copyright", "read the license before you sign", "this licence expired in may"],
     "mit": ["released under the mit license", "licensed under the mit license", "permission is hereby granted free of charge "
-            "to any person obtaining a copy of this software", "spdx license identifier mit"],
+            "to any person obtaining a copy of this software", "spdx license identifier mit",
+            "steht unter der mit lizenz", "sous licence mit", "bajo la licencia mit"],
     "apache": ["licensed under the apache license version 2.0", "released under the apache license",
+               "steht unter der apache lizenz", "sous licence apache", "bajo la licencia apache",
                "spdx license identifier apache 2.0", "you may not use this file except in compliance with the license"],
     "gpl": ["this work is licensed under the gnu general public license version 3", "released under the gpl license",
             "under the terms of the gnu general public license as published by the free software foundation",
-            "spdx license identifier gpl 3.0"],
+            "spdx license identifier gpl 3.0", "free software under the gplv3", "steht unter der gpl lizenz", "sous licence gpl", "bajo la licencia gpl"],
     "bsd": ["released under the bsd license", "licensed under the bsd 3 clause license", "redistribution and use in source and "
             "binary forms with or without modification are permitted", "spdx license identifier bsd 3 clause"],
     "mpl": ["this source code form is subject to the terms of the mozilla public license", "licensed under the mozilla public license"],
@@ -40,7 +41,7 @@ NOTICES = {
     "cc-by-nc-nd": ["licensed under cc by nc nd 4.0", "licensed under a creative commons attribution noncommercial noderivatives 4.0 license"],
     "public-domain": ["released into the public domain", "dedicated to the public domain under cc0 1.0"],
     "all-rights-reserved": ["all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados"],
-    "unknown": ["licensed under the eclipse public license version 2.0", "released under the artistic license", "released under the zlib license",
+    "unknown": ["licensed under the eclipse public license version 2.0", "released under the artistic license", "released under the zlib license", "released under the license", "licensed under the terms of this license",
                 "distributed under the boost software license version 1.0", "this work is licensed under the open font license version 1.1",
                 "permission to use copy modify and distribute this software for any purpose is hereby granted",
                 "available under the terms of the license of this package", "spdx license identifier isc"],
@@ -48,38 +49,46 @@ NOTICES = {
 FAMILIES = list(NOTICES)
 #: Words that notices of any family may have; the others name the family.
 _COMMON = frozenset("a the this of is in to by under licensed released work license public version terms spdx identifier "
-                    "1.0 2.0 3 3.0 4.0".split())
-#: How a paragraph grants a licence, whatever its family.
-_GRANT = (r"(?i)licen[sc]ed\s+(?:\S+\s+){0,3}?under\b|\bunder\b.{0,80}\blicen[sc]e|spdx-licen[sc]e-identifier|^\W*licen[sc]e\s*:"
-          r"|(?:subject to|governed by|(?:terms|conditions) of|(?:compliance|accordance) with)\b.{0,80}\blicen[sc]e"
-          r"|permission\b.{0,120}\bhereby granted|redistribution and use|\blicen[sc]e\W+v(?:ersion)?\W*[0-9]")
-#: Words that every notice has at least one of; a paragraph without them needs no classifier.
-_SIGNS = (r"(?i)licen[sc]|hereby granted|permission is hereby|redistribution and use|public domain|rights\s+reserved"
-          r"|rechte\s+vorbehalten|droits\s+réservés|derechos\s+reservados")
-_FEATURES = 1 << 14
+                    "1.0 2.0 3 3.0 4.0 steht unter der lizenz sous licence bajo la licencia free software".split())
+#: Words of notices. Sampled lines without them show the classifier what ordinary text is like.
+_SIGNS = (r"(?i)licen[scz]|lizen[sz]|permission|redistribution|public domain|copyright|\brights?\b|\brechte\b|\bdroits?\b|\bderechos?\b|\bgpl|spdx")
+#: Documents, picked by hash, whose lines are that sample.
+SAMPLED_DOCUMENTS = 500
+#: Weight of a sampled line against a notice, which are few.
+_SAMPLE_WEIGHT = 0.02
+_FEATURES = 1 << 16
 #: Share of a notice's words that a paragraph must hold.
 _CONFIRMED = 0.7
 
 
-def _terms(text: Column) -> Column:
-    """Words of a text and pairs of neighbouring words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|[.](?![0-9])"), lambda w: w != "")
-    pairs = F.when(F.size(words) > 1, F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
-                                                 lambda a, b: F.concat_ws(" ", a, b))).otherwise(F.array().cast("array<string>"))
-    return F.concat(words, pairs)
+def _described(lines: DataFrame, text: str) -> DataFrame:
+    """``lines`` with the words of ``text`` and pairs of neighbouring words as ``terms``, and their ``features``."""
+    words = lines.withColumn("words", F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|[.](?![0-9])"), ""))
+    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs")).drop("words", "pairs")
+    return HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms)
+
 
+def _train(docs: DataFrame):  # type: ignore[no-untyped-def]
+    """The fitted classifier and two probabilities, calibrated on notices and ordinary lines kept out of the fit.
 
-def _train(spark: SparkSession):  # type: ignore[no-untyped-def]
-    """The fitted classifier, and the lowest probability at which held-out notices are named without a mistake."""
+    Above the first, no notice was given a wrong family. Above the second, no
+    ordinary line was taken for a notice; it decides on notices of unlisted families.
+    """
     around = ["{}", "{} and more follows here", "this text is {}", "see the file for details {} thank you", "{} by its authors in 2020"]
     rows = [(float(k), frame.format(text), i) for k, texts in enumerate(NOTICES.values()) for text in texts
             for i, frame in enumerate(around)]
-    data = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(
-        spark.createDataFrame(rows, "label double, text string, frame int").withColumn("terms", _terms(F.col("text"))).coalesce(1))
-    model = LogisticRegression(regParam=0.01, maxIter=50, family="multinomial").fit(data.filter("frame <> 2"))
-    held = model.transform(data.filter("frame = 2"))
-    wrong = held.filter("prediction <> label and prediction > 0").agg(F.max(F.array_max(vector_to_array("probability")))).first()[0]
-    return model, max(0.3, wrong or 0.0)
+    sample = (docs.where("text is not null").select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLED_DOCUMENTS)
+              .select(F.explode(F.split("text", "\n")).alias("text")).where(~F.col("text").rlike(_SIGNS)).distinct()
+              .select(F.lit(0.0).alias("label"), "text", F.pmod(F.xxhash64("text"), F.lit(len(around))).cast("int").alias("frame")))
+    data = _described(docs.sparkSession.createDataFrame(rows, "label double, text string, frame int").withColumn("weight", F.lit(1.0))
+                      .union(sample.withColumn("weight", F.lit(_SAMPLE_WEIGHT))), "text").coalesce(1).persist()
+    model = LogisticRegression(regParam=0.01, maxIter=50, family="multinomial", weightCol="weight").fit(data.filter("frame <> 2"))
+    chances = vector_to_array("probability")
+    wrong, alarm = model.transform(data.filter("frame = 2")).agg(
+        F.max(F.when(F.expr("prediction <> label and prediction > 0"), F.array_max(chances))),
+        F.max(F.when(F.col("label") == 0, 1 - chances[0]))).first()
+    data.unpersist()
+    return model, max(0.3, wrong or 0.0), max(0.65, alarm or 0.0)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -90,27 +99,23 @@ def find_licences(docs: DataFrame) -> DataFrame:
     ``family``, ``probability`` and ``notice``. A notice of a family that is
     not listed has the family ``unknown``, and the probability that it is a
     notice at all. Documents without a notice, with null texts among them,
-    give no row; repeated rows repeat theirs.
+    give no row; repeated rows repeat theirs. Lines of at most
+    ``SAMPLED_DOCUMENTS`` documents are used to fit the classifier.
     """
-    model, limit = _train(docs.sparkSession)
-    lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.col("text").rlike(_SIGNS))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
-             .filter(F.col("notice").rlike(_SIGNS)).withColumn("terms", _terms(F.col("notice"))))
-    named = model.transform(HashingTF(numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(lines))
-
-    def share(own: set[str]) -> Column:
-        return F.size(F.array_intersect("terms", F.array(*map(F.lit, sorted(own))))) / len(own)
-
-    def held(notice: str) -> Column:
-        own = set(notice.split())
-        return F.when(share(own - _COMMON) > 0.5, share(own)).otherwise(0.0)
+    model, limit, notice_limit = _train(docs)
+    lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "notice")))
+    named = model.transform(_described(lines, "notice"))
 
-    likeness = reduce(lambda other, k: F.when(F.col("prediction") == k, F.array_max(F.array(*map(held, NOTICES[FAMILIES[k]]))))
-                      .otherwise(other), range(1, len(FAMILIES) - 1), F.lit(0.0))
+    listed = F.array(*(F.struct(F.lit(float(k)).alias("family"), F.array(*map(F.lit, sorted(own))).alias("own"),
+                                F.array(*map(F.lit, sorted(own - _COMMON))).alias("naming"))
+                       for k, family in enumerate(FAMILIES[:-1]) if k for own in (set(notice.split()) for notice in NOTICES[family])))
+    share = lambda words: F.size(F.array_intersect("terms", words)) / F.size(words)
+    likeness = F.array_max(F.transform(F.filter(listed, lambda n: n["family"] == F.col("prediction")),
+                                       lambda n: F.when(share(n["naming"]) > 0.5, share(n["own"])).otherwise(0.0)))
     chances = vector_to_array("probability")
     return (named.filter("prediction > 0").withColumn("best", F.array_max(chances)).withColumn("any", 1 - chances[0])
-            .withColumn("confirmed", (F.col("best") >= limit) & (likeness >= _CONFIRMED))
-            .filter(F.col("confirmed") | F.col("notice").rlike(_GRANT))
+            .withColumn("confirmed", (F.col("best") >= limit) & F.coalesce(likeness >= _CONFIRMED, F.lit(False)))
+            .filter(F.col("confirmed") | (F.col("any") > notice_limit))
             .select("doc_id", "paragraph",
                     F.when(F.col("confirmed"), F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1))
                     .otherwise(FAMILIES[-1]).alias("family"),
