@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -129,6 +130,7 @@ def test_fast_token_ids_are_the_librarys():
         assert encode(text).tolist() == slow.encode(text, add_special_tokens=False).ids
 
 
+
 def test_quality_counts_and_verdicts(spark, docs, texts):
     got = {r.doc_id: r for r in quality.judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()}
     for i, text in texts.items():
@@ -196,6 +198,7 @@ def test_phone_numbers_next_to_other_numbers(text, found):
     assert [(personal.KINDS[k], text[s:e]) for s, k, e in spans] == [("phone", x) for x in found]
 
 
+
 def test_pieces_are_those_of_the_original_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
     path = tokenizer_path("piece_bpe_32k.model")
@@ -262,3 +265,21 @@ def test_empty_tables_give_empty_results(spark):
     for out in (jaccard.similar_documents(none), packing.pack_documents(none, tokenizer_path()), quality.judge_quality(none, labels),
                 personal.find_personal_data(none), pieces.encode_pieces(none, tokenizer_path("piece_bpe_32k.model")), licences.find_licences(none)):
         assert out.count() == 0
+
+
+def test_similarity_join_leaves_no_shuffle_files(spark, docs):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()
+        found = set()
+        while files.hasNext():
+            name = files.next().getName()
+            if name.startswith("shuffle_"):
+                found.add(name)
+        return found
+
+    before = shuffles()
+    jaccard.similar_documents(docs)
+    end = time.time() + 20  # files are removed in the background
+    while shuffles() - before and time.time() < end:
+        time.sleep(0.5)
+    assert not shuffles() - before
