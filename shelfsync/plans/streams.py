@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of source tables.
 
 The source table is read with ``readStream`` (Parquet file source, a bounded
-number of files per micro-batch) and processed with ``availableNow`` so the
+amount of data per micro-batch) and processed with ``availableNow`` so the
 call returns once everything that has arrived is applied; in production the
 same jobs run with a processing-time trigger over a landing folder.
 
@@ -22,14 +22,17 @@ from shelfsync.sources.tables import (LOCATIONS, MOVEMENTS, ORDER_LINES, PO_EVEN
 from shelfsync.streaming import jobs, reconciliation
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files at ``path``, a few files per micro-batch.
+def read_stream(spark: SparkSession, path: str, batch_bytes: int = 512 << 20) -> DataFrame:
+    """Stream the Parquet files at ``path``, about ``batch_bytes`` of them per micro-batch.
+
+    Each batch has a fixed cost and merges into tables that grow, so files are
+    counted by size: many small ones that wait together are applied at once.
 
     ``path`` may be a folder of files or one file; a single file is given to
     the file source as a one-name glob, since the source lists folders.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if not any(ch in path for ch in "*?[{") and not _is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         path = f"{folder}/{{{name}}}"

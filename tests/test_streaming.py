@@ -119,3 +119,10 @@ def test_a_stream_goes_on_in_its_folder(spark, sf0001, job):
     versions = lambda: sorted(os.listdir(f"{out}/_checkpoint/commits"))
     done = versions()
     assert first and normalized(job(spark, sf0001, out).collect()) == first and versions() == done
+
+
+def test_small_files_that_wait_together_are_one_batch(spark, sf0001):
+    src, out = tempfile.mkdtemp(prefix="orders-"), tempfile.mkdtemp(prefix="headers-")
+    spark.read.parquet(f"{sf0001}/order_lines.parquet").repartition(5).write.parquet(f"{src}/order_lines.parquet")
+    streams.stream_order_lines_ingest(spark, src, out)
+    assert os.listdir(f"{out}/order_lines") == ["batch=000000000000"]
