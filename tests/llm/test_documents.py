@@ -198,6 +198,16 @@ def test_phone_numbers_next_to_other_numbers(text, found):
     assert [(personal.KINDS[k], text[s:e]) for s, k, e in spans] == [("phone", x) for x in found]
 
 
+def test_every_chunk_is_compared_with_the_original_library():
+    from types import SimpleNamespace
+
+    from sentencepiece import SentencePieceProcessor
+    path = tokenizer_path("piece_bpe_32k.model")
+    own, right = pieces.PieceCodec(path), SentencePieceProcessor(model_file=path)
+    own.fast = SimpleNamespace(encode_batch_fast=lambda chunks, add_special_tokens: [SimpleNamespace(ids=[5]) for _ in chunks])
+    for text in ["stock", "left", "shelves", "warehouse", "a count"]:
+        assert own.encode([text])[0].tolist() == right.encode(text)
+
 
 def test_pieces_are_those_of_the_original_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
