@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsync.llm import edits, jaccard, licences, packing, personal, pieces, quality
 from shelfsync.llm.tokens import encoder, tokenizer_path
@@ -130,6 +131,15 @@ def test_fast_token_ids_are_the_librarys():
         assert encode(text).tolist() == slow.encode(text, add_special_tokens=False).ids
 
 
+def test_quality_thresholds_count_all_labelled_documents(spark):
+    """Made-up texts: the last 1,000 of 7,000 good documents, in the order of their hashes, are full of symbols."""
+    ids = [r.id for r in spark.range(7000).orderBy(F.xxhash64("id"), "id").collect()]
+    plain = "one two three four five six seven eight nine ten eleven "
+    rows = [(i, plain + ("twelve" if k < 6000 else "# $ % * " * (1 + k % 3))) for k, i in enumerate(ids)]
+    labels = spark.createDataFrame([(i, 1) for i in ids], "doc_id long, quality int")
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert got.filter("not base_failed and not kept").count() <= 35
+
 
 def test_quality_counts_and_verdicts(spark, docs, texts):
     got = {r.doc_id: r for r in quality.judge_quality(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()}
