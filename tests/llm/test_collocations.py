@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfsync.llm import collocations as C
@@ -83,3 +85,14 @@ def test_quicksort_counts_weighted_prefixes():
             if row[m - 1]:
                 right[tuple(row[:m])] += c
     assert got == {p: c for p, c in right.items() if c >= 20}
+
+
+def test_counting_words_needs_memory_for_a_slice_only():
+    text = " ".join(f"word{k % 50}" for k in range(400))
+    batch = pa.record_batch([pa.array([text] * 2500), pa.array(["en"] * 2500)], ["text", "lang"])
+    tracemalloc.start()
+    for _ in C._count_words(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * batch.nbytes
