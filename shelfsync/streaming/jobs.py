@@ -1,16 +1,16 @@
 """Structured Streaming jobs that keep tables current from arriving rows.
 
-Each job reads a streaming DataFrame, drops rows delivered twice with
-Spark's stateful streaming ``dropDuplicates`` (its state lives in the
-query's checkpoint), and applies every micro-batch with ``foreachBatch``
-to versioned Parquet tables (``streaming.versioned``). Progress, dedupe
-state and table versions are all keyed by the batch id, so stopping and
+Each job reads a streaming DataFrame, drops rows delivered twice, and applies
+every micro-batch with ``foreachBatch`` to versioned Parquet tables
+(``streaming.versioned``). The ids that have come are such a table too.
+Progress and table versions are all keyed by the batch id, so stopping and
 restarting at any point gives the same final tables, and a batch is never
 applied twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,30 @@ def _with(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return new if old is None else old.unionByName(new)
 
 
+def each_once(apply: Callable[[DataFrame, int], None], key: str, spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
+    """``apply`` for batches of which only rows with a new ``key`` count.
+
+    The keys are kept in a table below ``out``. As state of the stream they
+    would fill the executors' memory, and Spark would plan all work on a batch
+    without adapting it to the batch's size. ``arrived`` below ``out`` holds
+    the new rows of every batch, so that its steps don't look for them again.
+    """
+    seen = VersionedTable(spark, f"{out}/seen")
+    arrived = AppendLog(spark, f"{out}/arrived")
+
+    def apply_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates([key])
+        earlier = seen.state_before(batch_id)
+        if earlier is not None:
+            earlier = earlier.select(F.col(key).alias("_seen"))
+            new = new.join(earlier, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+        new = arrived.append(new, batch_id)
+        seen.update(new.select(key), [key], _with, batch_id)
+        apply(new, batch_id)
+
+    return apply_new
+
+
 # ------------------------------------------------------------ movements ledger
 
 def movements_to_ledger(stream: DataFrame, variants: DataFrame, locations: DataFrame,
@@ -135,7 +159,7 @@ def po_status_stream(stream: DataFrame, pos: DataFrame, out: str,
                                          history.join(touched, "po_id", "left_semi"))
         status.merge(fresh, ["po_id"], batch_id=batch_id)
 
-    return start_batches(stream.dropDuplicates(["event_id"]), apply, out, available_now)
+    return start_batches(stream, each_once(apply, "event_id", spark, out), out, available_now)
 
 
 def status_from_stream(spark: SparkSession, pos: DataFrame, out: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,10 +102,13 @@ class VersionedTable:
             whole = combine(old, rows).select("*", in_bucket)
             # Large buckets are written by several tasks, small ones together.
             whole.sparkSession.sql(f"select /*+ rebalance({_BUCKET}) */ * from {{whole}}", whole=whole).write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
-            filled = {r[0] for r in self.spark.read.parquet(f"{self.path}/{folder}").select(_BUCKET).distinct().collect()}
+            jvm, _, fs = self._fs()
+            names = [f.getPath().getName() for f in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}"))]
+            filled = {int(name.split("=")[1]) for name in names if name.startswith(f"{_BUCKET}=")}
             folders |= {k: folder if k in filled else None for k in touched}
         rows.unpersist()
-        self.write(self.spark.createDataFrame(sorted(folders.items()), f"{_BUCKET} int, {_FOLDER} string").coalesce(1), version)
+        listing = pa.table({_BUCKET: pa.array(folders, pa.int32()), _FOLDER: pa.array(folders.values(), pa.string())})
+        self.write(self.spark.createDataFrame(listing).coalesce(1), version)
         return self._read_buckets(folders) if any(folders.values()) else rows.limit(0)
 
     def merge(self, rows: DataFrame, keys: list[str], replace: bool = True, batch_id: int | None = None) -> DataFrame:
@@ -147,5 +151,7 @@ class AppendLog:
             return None
         return self.spark.read.parquet(*[self.table.version_path(v) for v in ids])
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows of a batch and return them as written."""
         self.table.write(df, batch_id)
+        return self.spark.read.schema(df.schema).parquet(self.table.version_path(batch_id))

@@ -126,3 +126,12 @@ def test_small_files_that_wait_together_are_one_batch(spark, sf0001):
     spark.read.parquet(f"{sf0001}/order_lines.parquet").repartition(5).write.parquet(f"{src}/order_lines.parquet")
     streams.stream_order_lines_ingest(spark, src, out)
     assert os.listdir(f"{out}/order_lines") == ["batch=000000000000"]
+
+
+@pytest.mark.parametrize("job", [streams.stream_po_status])
+def test_a_small_batch_is_written_in_few_files(spark, sf0001, job):
+    out = tempfile.mkdtemp(prefix="stream-")
+    job(spark, sf0001, out)
+    for folder, _, names in os.walk(out):
+        assert len([n for n in names if n.endswith(".parquet")]) <= 1 or "_bucket=" not in folder, folder
+    assert not os.path.exists(f"{out}/_checkpoint/state")
