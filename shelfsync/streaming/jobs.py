@@ -99,7 +99,7 @@ def movements_to_ledger(stream: DataFrame, variants: DataFrame, locations: DataF
         checks.unpersist()
         valid.unpersist()
 
-    return start_batches(stream.dropDuplicates(["move_id"]), apply, out, available_now)
+    return start_batches(stream, each_once(apply, "move_id", spark, out), out, available_now)
 
 
 def ledger_from_stream(spark: SparkSession, out: str) -> DataFrame:
