@@ -15,7 +15,7 @@ from shelfsync.operators import quality
 from shelfsync.operators.reconcile import reconcile_classes
 from shelfsync.operators.stock_views import current_stock_rows, export_figures
 from shelfsync.sources.exports import canonical_inventory
-from shelfsync.streaming.jobs import StreamRun, start_batches
+from shelfsync.streaming.jobs import StreamRun, each_once, start_batches
 from shelfsync.streaming.versioned import AppendLog, VersionedTable
 
 _STATE = "sku_norm string, wh_stock bigint, online bigint, in_wh boolean, in_store boolean, has_online_row boolean, class string, delta bigint"
@@ -48,7 +48,6 @@ def exports_to_reconciliation(stream: DataFrame, warehouse: DataFrame, out: str,
     of_file = ["sku_norm", "store", "location", "exported_at", "export_file"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         before = files.state_before(batch_id)
         totals = files.update(quality.file_totals(batch), ["file"], lambda old, new: _added(old, new, ["file"]), batch_id)
         blocked = quality.blocked_files(totals)
@@ -76,9 +75,8 @@ def exports_to_reconciliation(stream: DataFrame, warehouse: DataFrame, out: str,
         changes.append(values(old_rows, "before").join(values(now.select(*columns), "after"), "sku_norm", "full")
                        .where(~F.col("before").eqNullSafe(F.col("after"))), batch_id)
         touched.unpersist()
-        batch.unpersist()
 
-    return start_batches(stream.dropDuplicates(["source_row"]), apply, out, available_now)
+    return start_batches(stream, each_once(apply, "source_row", spark, out), out, available_now)
 
 
 def reconciliation_from_stream(spark: SparkSession, warehouse: DataFrame, out: str) -> DataFrame:

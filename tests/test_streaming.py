@@ -128,7 +128,7 @@ def test_small_files_that_wait_together_are_one_batch(spark, sf0001):
     assert os.listdir(f"{out}/order_lines") == ["batch=000000000000"]
 
 
-@pytest.mark.parametrize("job", [streams.stream_po_status, streams.stream_movements_to_ledger])
+@pytest.mark.parametrize("job", [streams.stream_po_status, streams.stream_movements_to_ledger, streams.stream_reconciliation])
 def test_a_small_batch_is_written_in_few_files(spark, sf0001, job):
     out = tempfile.mkdtemp(prefix="stream-")
     job(spark, sf0001, out)
