@@ -130,3 +130,22 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf0001):
         assert "BatchEvalPython" not in plan
         assert "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_movement_checks_do_not_sort_the_movements_of_a_sku(spark):
+    moves = spark.range(3000).selectExpr(
+        "id as move_id", "timestamp'2025-01-01' as ts", "concat('A', id div 3000) as sku", "'d' as description", "string(id % 9) as qty", "'salida' as move_type",
+        "concat('SLG', id div 3000) as location", "'' as to_location", "'' as reference")
+    stock = spark.createDataFrame([("A0", "SLG0", 5)], "sku string, location string, on_hand bigint")
+    known = spark.createDataFrame([("A0",)], "sku string")
+    places = spark.createDataFrame([("SLG0", True)], "name string, active boolean")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as with tables too large to send to every task
+    try:
+        checks = ledger.movement_checks(moves, known, places, stock)
+        plan = checks._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ShuffledHashJoin") == 2
+        assert checks.where("status like '%Stock insuficiente'").count() == 3000 // 9 * 3
+    finally:
+        spark.conf.set(name, before)
