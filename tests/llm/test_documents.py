@@ -279,6 +279,21 @@ def test_reserved_rights_and_unlisted_licences_are_notices(spark):
     assert got == {1: "all-rights-reserved", 2: "all-rights-reserved", 3: "unknown", 4: "unknown", 6: "unknown", 7: "cc-by-nd", 8: "bsd", 10: "mit", 11: "gpl"}
 
 
+def test_licence_classifiers_are_small(spark):
+    # The driver keeps dozens of copies of all coefficients while it fits them. The words are made up for the test.
+    rng = random.Random(5)
+    texts = [(k, " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(300))) for k in range(60)]
+    notice, family, *_ = licences._train(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sum(m.coefficientMatrix.numRows * m.coefficientMatrix.numCols for m in (notice, family.stages[-1])) < 150_000
+
+
+def test_lines_of_unknown_words_are_no_notices(spark):
+    # Made-up words.
+    ordinary = "\n".join(f"wa{k} wo{k} wi{k % 7} we{k % 5}." for k in range(300))
+    docs = spark.createDataFrame([(1, ordinary), (2, "Xyzzy plugh.\nOnhaed erin.\nReleased under the MIT License.")], "doc_id long, text string")
+    assert [(r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).collect()] == [(2, 2, "mit")]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
